@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import analyses, dimensions, facts, warehouse, weather
+from starhouse.plans import analyses, facts, quality, warehouse, weather
+from starhouse.session import scratch_path
 from starhouse.sources.raw import load_raw, raw_table
 from starhouse.sources.shards import count_rows
 
@@ -92,8 +93,6 @@ def build_fact_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuilds a fresh warehouse from ``raw_dir`` and reports each table's row count."""
-    from starhouse.session import scratch_path
-
     return warehouse.build_warehouse(spark, raw_dir, scratch_path(spark, "starhouse-build"))
 
 
@@ -193,5 +192,61 @@ def weather_effect_without_storage(spark: SparkSession, raw_dir: str) -> DataFra
     return analyses.weather_effect_by_month(warehouse.frame_warehouse(spark, load_raw(spark, raw_dir)))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "annotations")]
-del dimensions
+
+
+# Data quality.
+
+
+def daily_authority_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.daily_authority_totals(read_count_shards(spark, raw_dir))
+
+
+def condition_frequency_by_authority(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.condition_frequency_by_authority(parse_weather_log(spark, raw_dir))
+
+
+def observation_gap_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.observation_gap_statistics(weather_validity_intervals(spark, raw_dir))
+
+
+def validate_count_rows(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes clean and quarantined count rows (to ``out_dir``, by default a new
+    folder in the shared checkpoint folder) and returns one row per failed rule."""
+    out_dir = out_dir or scratch_path(spark, "starhouse-validated-counts")
+    _, quarantine = quality.split_count_rows(
+        raw_table(spark, raw_dir, "traffic_counts"), raw_table(spark, raw_dir, "authorities"), out_dir
+    )
+    return quality.quarantined_rules(spark.read.parquet(quarantine))
+
+
+def quarantine_weather_lines(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the unusable log lines with their reasons and returns them."""
+    out_dir = out_dir or scratch_path(spark, "starhouse-quarantined-lines")
+    quality.weather_line_failures(parse_weather_log(spark, raw_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def duplicate_count_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.duplicate_count_rows(raw_table(spark, raw_dir, "traffic_counts"))
+
+
+def latest_count_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.latest_count_revisions(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")))
+
+
+def unmatched_counts_by_authority(spark: SparkSession, raw_dir: str) -> DataFrame:
+    counts = count_rows(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")), carry=("_position",))
+    return quality.unmatched_counts_by_authority(counts, known_weather_intervals(spark, raw_dir))
+
+
+def tied_weather_observations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.tied_weather_observations(parse_weather_log(spark, raw_dir))
+
+
+def location_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.location_conflicts(raw_table(spark, raw_dir, "regions"), raw_table(spark, raw_dir, "authorities"))
+
+
+def weather_condition_holes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    log = raw_table(spark, raw_dir, "weather_log")
+    return quality.weather_condition_holes(weather_validity_intervals(spark, raw_dir), weather.weather_dimension(log))

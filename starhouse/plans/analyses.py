@@ -284,18 +284,16 @@ def region_authority_rollup(wh) -> DataFrame:
     aggregate. ``level`` says which; a null region from the data stays a group."""
     facts = wh.table("facts").select(AUTHORITY, "date_id", "count")
     rows = facts.join(_locations(wh), AUTHORITY).join(wh.table("w_date").select("date_id", "year"), "date_id")
-    rows.createOrReplaceTempView("_starhouse_rollup_rows")
-    spark = rows.sparkSession
-    out = spark.sql(
-        f"""
-        SELECT CASE grouping_id(region_name, {AUTHORITY})
-                 WHEN 0 THEN 'authority' WHEN 1 THEN 'region' ELSE 'all' END AS level,
-               region_name, {AUTHORITY}, year, CAST(sum(count) AS BIGINT) AS total_count
-        FROM _starhouse_rollup_rows
-        GROUP BY GROUPING SETS ((region_name, {AUTHORITY}, year), (region_name, year), (year))
-        """
+    sets = [["region_name", AUTHORITY, "year"], ["region_name", "year"], ["year"]]
+    agg = rows.groupingSets(sets, "region_name", AUTHORITY, "year").agg(
+        F.sum("count").cast("bigint").alias("total_count"),
+        F.grouping(AUTHORITY).alias("_ga"),
+        F.grouping("region_name").alias("_gr"),
     )
-    return out
+    level = (
+        F.when(F.col("_ga") == 0, F.lit("authority")).when(F.col("_gr") == 0, F.lit("region")).otherwise(F.lit("all"))
+    )
+    return agg.select(level.alias("level"), "region_name", AUTHORITY, "year", "total_count")
 
 
 def star_join_facts(wh) -> DataFrame:

@@ -48,8 +48,16 @@ RAW_COUNT_SCHEMA = T.StructType(
 RAW_COUNT_COLUMNS: list[str] = RAW_COUNT_SCHEMA.fieldNames()
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType()}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``name type, ...`` text (string, bigint and int only)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 # Stored column order of the seven warehouse tables.

@@ -56,17 +56,20 @@ def ntz_as_instant(c: Column) -> Column:
     return F.timestamp_micros(F.unix_timestamp(c) * F.lit(1000000) + micros_of_second)
 
 
-def count_rows(counts: DataFrame) -> DataFrame:
+def count_rows(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stacked raw count rows with the repaired authority header and the hour's epoch.
 
     Columns: count_point_id, shard, count_date, hour, unix_timestamp,
     local_authority_ons_code, road_name, road_type, road_category and the eleven
     vehicle columns. Text is kept exactly as delivered; ``unix_timestamp`` is the
-    whole seconds of ``count_date`` since 1970-01-01 UTC plus 3,600 per ``hour``."""
+    whole seconds of ``count_date`` since 1970-01-01 UTC plus 3,600 per ``hour``.
+    Columns named in ``carry`` are passed through unchanged at the end."""
     require_columns(counts, RAW_COUNT_SCHEMA.fieldNames(), "traffic counts")
     day_type = counts.schema["count_date"].dataType
     epoch = hour_epoch(epoch_seconds("count_date", day_type), "hour")
-    with_epoch = T.StructType(RAW_COUNT_SCHEMA.fields + [T.StructField("_epoch", T.LongType())])
+    with_epoch = T.StructType(
+        RAW_COUNT_SCHEMA.fields + [T.StructField("_epoch", T.LongType())] + [counts.schema[c] for c in carry]
+    )
     typed = conform(counts.withColumn("_epoch", epoch), with_epoch, "traffic counts")
     return typed.select(
         "count_point_id",
@@ -79,6 +82,7 @@ def count_rows(counts: DataFrame) -> DataFrame:
         "road_type",
         "road_category",
         *VEHICLE_COLUMNS,
+        *carry,
     )
 
 
