@@ -18,12 +18,16 @@ def split_item(text: str | Column, separator: str, index: int) -> Column:
     return F.get(F.split(_col(text), re.escape(separator)), index)
 
 
+def trailing_pieces_dropped(text: str | Column, separator: str) -> Column:
+    """The pieces of ``text`` split at every ``separator`` (a single character), empty
+    pieces kept except trailing ones: ``'a  b '`` gives ``['a', '', 'b']``."""
+    return F.split(F.rtrim(_col(text), F.lit(separator)), re.escape(separator))
+
+
 def java_split_item(text: str | Column, separator: str, index: int) -> Column:
-    """As ``split_item``, but trailing empty pieces are dropped first, the way a log
-    writer that trims its records would see them: ``'a b '`` has two pieces."""
-    sep = re.escape(separator)
-    stripped = F.regexp_replace(_col(text), f"(?:{sep})+$", "")
-    return F.get(F.split(stripped, sep), index)
+    """As ``split_item``, but trailing empty pieces are dropped first: ``'a b '`` has
+    two pieces. ``separator`` is a single character."""
+    return F.get(trailing_pieces_dropped(text, separator), index)
 
 
 def trim_spaces(text: str | Column) -> Column:

@@ -40,8 +40,11 @@ def text_epoch(text: Column) -> Column:
     """Epoch seconds of a ``d/M/yyyy H:mm`` text read as UTC, or null when unreadable.
 
     Day, month, hour and minute may have one or two digits and the year four;
-    characters after the minutes are ignored. Invalid dates or times give null."""
-    parts = [F.regexp_extract(text, _DAY_TIME, i).try_cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = parts
+    characters after the minutes are ignored. Invalid dates or times give null.
+    One regular expression finds the readable prefix; the numbers are then cut at
+    the separators."""
+    prefix = F.regexp_extract(text, _DAY_TIME, 0)
+    parts = F.split(prefix, "[/ :]")
+    day, month, year, hour, minute = [F.get(parts, i).try_cast("int") for i in range(5)]
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
     return F.unix_timestamp(ts)

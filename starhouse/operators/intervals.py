@@ -39,13 +39,16 @@ def neighbour_times(
     a group of its own. The result equals ``lag``/``lead`` over a window partitioned
     by ``key`` alone, but each task only sorts one (key, bucket) slice."""
     kv, kn, b = "_nb_key", "_nb_key_null", "_nb_bucket"
+    # One shuffle by (key, bucket). The per-bucket summary, the join back and the
+    # window all keep that partitioning, so the input is read and moved once.
     rows = df.select(
         "*",
         F.coalesce(F.col(key), F.lit("")).alias(kv),
         F.col(key).isNull().alias(kn),
         F.coalesce(_bucket_of(F.col(time), bucket_seconds), F.lit(_NULL_BUCKET)).alias(b),
-    )
-    # Per bucket: the last and first time. Small: one row per key and bucket.
+    ).repartition(kv, kn, b)
+    # Per bucket: its last and first time, then the neighbouring buckets' values.
+    # Small: one row per key and bucket, bounded by keys x time span / bucket width.
     summary = rows.groupBy(kv, kn, b).agg(F.max(time).alias("_nb_last"), F.min(time).alias("_nb_first"))
     by_key = Window.partitionBy(kv, kn).orderBy(b)
     summary = summary.select(
@@ -59,12 +62,11 @@ def neighbour_times(
     in_bucket = Window.partitionBy(kv, kn, b).orderBy(F.col(time).asc_nulls_first(), *tie_break)
     is_first = F.lag(F.lit(1)).over(in_bucket).isNull()
     is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
-    out = joined.select(
+    return joined.select(
         *df.columns,
         F.when(is_first, F.col("_nb_before")).otherwise(F.lag(time).over(in_bucket)).alias(prev_col),
         F.when(is_last, F.col("_nb_after")).otherwise(F.lead(time).over(in_bucket)).alias(next_col),
     )
-    return out
 
 
 def midpoint_bounds(t: str, prev: str, nxt: str) -> tuple[Column, Column]:

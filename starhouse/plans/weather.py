@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.keys import stable_id
-from starhouse.functions.text import java_split_item, split_item, trim_spaces
+from starhouse.functions.text import split_item, trailing_pieces_dropped, trim_spaces
 from starhouse.functions.time import text_epoch
 from starhouse.operators.intervals import DAY_SECONDS, midpoint_bounds, neighbour_times
 from starhouse.schemas import AUTHORITY
+from starhouse.sources.raw import spread
 
 # Condition texts that mean "no observation" and never become dimension members.
 UNKNOWN_CONDITIONS = ["null", "Unknown"]
@@ -30,14 +31,21 @@ def parse_weather_log(log: DataFrame) -> DataFrame:
     pieces 6 and 8 the date and time, read as UTC; an unreadable time is null. The
     condition is the third ``:``-separated piece after trailing colons are removed,
     with outer spaces trimmed (tabs kept); null when the line has no such piece."""
+    log = spread(log)
     line = F.col("line")
-    stamp = F.concat(java_split_item(line, " ", 6), F.lit(" "), java_split_item(line, " ", 8))
-    no_trailing_colons = F.regexp_replace(line, ":+$", "")
-    return log.select(
+    # Intermediate columns are computed once per line: the space pieces feed three
+    # fields and Spark does not repeat a non-trivial expression when it inlines them.
+    pieces = log.select(
         F.col("line_id").cast("bigint").alias("line_id"),
-        java_split_item(line, " ", 4).alias(AUTHORITY),
+        trailing_pieces_dropped(line, " ").alias("_pieces"),
+        split_item(F.rtrim(line, F.lit(":")), ":", 2).alias("_condition"),
+    )
+    stamp = F.concat(F.get(F.col("_pieces"), 6), F.lit(" "), F.get(F.col("_pieces"), 8))
+    return pieces.select(
+        "line_id",
+        F.get(F.col("_pieces"), 4).alias(AUTHORITY),
         text_epoch(stamp).alias("unix_timestamp"),
-        trim_spaces(split_item(no_trailing_colons, ":", 2)).alias("condition"),
+        trim_spaces(F.col("_condition")).alias("condition"),
     )
 
 
