@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import analyses, facts, quality, warehouse, weather
+from starhouse.plans import analyses, approximate, dimensions, facts, incremental, quality, warehouse, weather
 from starhouse.session import scratch_path
 from starhouse.sources.raw import load_raw, raw_table
 from starhouse.sources.shards import count_rows
+from starhouse.sources.warehouse import StoredWarehouse
 
 
 def _wh(spark: SparkSession, raw_dir: str):
@@ -250,3 +251,52 @@ def location_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def weather_condition_holes(spark: SparkSession, raw_dir: str) -> DataFrame:
     log = raw_table(spark, raw_dir, "weather_log")
     return quality.weather_condition_holes(weather_validity_intervals(spark, raw_dir), weather.weather_dimension(log))
+
+
+# Warehouse operations.
+
+
+def publish_analysis_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registers the two headline analyses as SQL views analiza1 and analiza2."""
+    return analyses.publish_analysis_views(_wh(spark, raw_dir))
+
+
+def rebuild_id_stability_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Builds twice with different parallelism and compares ids and rows."""
+    return warehouse.rebuild_id_stability_check(spark, raw_dir)
+
+
+def merge_count_revisions_into_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Builds a fresh warehouse, then revises its facts in place so that only the
+    newest delivery of each count point, date and hour contributes."""
+    raw = load_raw(spark, raw_dir)
+    wh = StoredWarehouse(spark, scratch_path(spark, "starhouse-revised"))
+    warehouse.build_warehouse(spark, raw_dir, wh.root).collect()
+    incremental.merge_count_revisions(wh, raw.counts, raw.weather_log)
+    return wh.table("facts")
+
+
+# Estimates.
+
+
+def approx_distinct_roads_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = load_raw(spark, raw_dir)
+    return approximate.approx_distinct_roads_by_region(
+        raw.counts, dimensions.location_dimension(raw.regions, raw.authorities)
+    )
+
+
+def approx_distinct_sites_by_authority(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_distinct_sites_by_authority(raw_table(spark, raw_dir, "traffic_counts"))
+
+
+def approx_count_quantiles_by_vehicle(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_count_quantiles_by_vehicle(raw_table(spark, raw_dir, "traffic_counts"))
+
+
+def approx_heavy_roads(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.heavy_roads(_wh(spark, raw_dir))
+
+
+def sampled_weather_effect_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.sampled_weather_effect_by_month(_wh(spark, raw_dir))

@@ -34,8 +34,10 @@ def _locations(wh) -> DataFrame:
     return F.broadcast(wh.table("w_location").select(AUTHORITY, "region_name"))
 
 
-def _weather_mix(wh, key: str) -> DataFrame:
+def _weather_mix(wh, key: str, sample: tuple[float, int] | None = None) -> DataFrame:
     facts = wh.table("facts").select("date_id", "weather_id", "vehicle_type_id", "count")
+    if sample is not None:
+        facts = facts.sample(fraction=sample[0], seed=sample[1])
     vehicles = _vehicles(wh, "vehicle_type_category").where(F.col("vehicle_type_category").isin(*CATEGORY_PAIR))
     return (
         facts.join(vehicles, "vehicle_type_id")
@@ -371,3 +373,18 @@ def dimension_key_audit(wh) -> DataFrame:
     return out.groupBy("table_name").agg(
         F.sum("rows").alias("rows"), F.sum("distinct_ids").alias("distinct_ids"), F.sum("orphan_facts").alias("orphan_facts")
     )
+
+
+def publish_analysis_views(wh) -> DataFrame:
+    """Registers the monthly weather effect as view ``analiza1`` and the regional
+    cycling growth as view ``analiza2`` and reports how many rows a SQL select of
+    each returns."""
+    first = weather_effect_by_month(wh)
+    spark = first.sparkSession
+    first.createOrReplaceTempView("analiza1")
+    regional_cycling_growth(wh).createOrReplaceTempView("analiza2")
+    parts = [
+        spark.sql(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM (SELECT * FROM {v})")
+        for v in ("analiza1", "analiza2")
+    ]
+    return parts[0].unionByName(parts[1])

@@ -86,30 +86,31 @@ def check_unique_ids(wh) -> None:
             raise DuplicateIdError(f"{name}: {row.n} rows but {row.d} distinct {id_col} values")
 
 
-def build_warehouse(
+def build_warehouse_from(
     spark: SparkSession,
-    raw_dir: str,
+    raw: RawInputs,
     root: str,
     database: str | None = None,
     resume: bool = True,
+    token: str | None = None,
+    tables: list[str] | None = None,
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Rebuilds the warehouse at ``root`` from the raw tables of ``raw_dir``.
+    """Builds the warehouse at ``root`` from raw DataFrames; see ``build_warehouse``.
 
-    Recreates the seven tables, writes the six dimensions and then the facts, and
-    fails if a surrogate id repeats. Every write replaces a table, so a rerun gives
-    the same tables and never appends. With ``resume``, tables completed by an
-    earlier run with the same arguments are kept and the build continues from the
-    first unfinished table. Returns table_name, row_count for the seven tables."""
-    raw = load_raw(spark, raw_dir)
+    ``tables`` limits the run to a prefix of the build order (the rest is left for a
+    later, resumed run). ``token`` identifies the inputs for resuming."""
     wh = StoredWarehouse(spark, root, database)
-    token = build_token(raw_dir=raw_dir, database=database, bucket_seconds=bucket_seconds)
-    done = wh.done_tables(token) if resume else set()
+    token = token or build_token(root=root, database=database, bucket_seconds=bucket_seconds)
+    done = wh.marked("tables", token) if resume else set()
     if not done:
-        wh.clear_marks(token)
+        for name in WAREHOUSE_TABLES:
+            wh.unmark("tables", name)
         wh.create_tables()
     dims = dimension_frames(spark, raw)
     for name in WAREHOUSE_TABLES:
+        if tables is not None and name not in tables:
+            break
         if name in done:
             continue
         if name == "facts":
@@ -118,10 +119,34 @@ def build_warehouse(
         else:
             df = dims[name]
         wh.write(df, name)
-        wh.mark_done(name, token)
+        wh.mark("tables", name, token)
     return wh.row_counts()
 
 
+def build_warehouse(
+    spark: SparkSession,
+    raw_dir: str,
+    root: str,
+    database: str | None = None,
+    resume: bool = True,
+    tables: list[str] | None = None,
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Rebuilds the warehouse at ``root`` from the raw tables of ``raw_dir``.
+
+    Recreates the seven tables, writes the six dimensions and then the facts, and
+    fails if a surrogate id repeats. Every write replaces a table, so a rerun gives
+    the same tables and never appends. A table becomes visible only when its write
+    commits. With ``resume``, a run that follows a stopped run with the same
+    arguments keeps the tables that run completed and continues from the first
+    unfinished one; a table whose write was cut off is written again. Returns
+    table_name, row_count for the seven tables."""
+    token = build_token(raw_dir=raw_dir, root=root, database=database, bucket_seconds=bucket_seconds)
+    return build_warehouse_from(
+        spark, load_raw(spark, raw_dir), root, database, resume, token, tables, bucket_seconds
+    )
+
+
 _SESSION_WAREHOUSES: dict[tuple[str, str], str] = {}
 
 
@@ -135,3 +160,48 @@ def warehouse_for(spark: SparkSession, raw_dir: str) -> StoredWarehouse:
         build_warehouse(spark, raw_dir, root).collect()
         _SESSION_WAREHOUSES[key] = root
     return StoredWarehouse(spark, root)
+
+
+def compare_tables(first, second, tables: list[str] = WAREHOUSE_TABLES) -> DataFrame:
+    """Per table: row counts of two warehouses and the rows present in one and not
+    the other, compared as bags over all columns (ids included)."""
+    parts = []
+    for name in tables:
+        a, b = first.table(name), second.table(name)
+        diff = a.exceptAll(b).unionAll(b.exceptAll(a))
+        counts = (
+            a.select(F.lit(1).alias("_a"), F.lit(0).alias("_b"), F.lit(0).alias("_d"))
+            .unionAll(b.select(F.lit(0).alias("_a"), F.lit(1).alias("_b"), F.lit(0).alias("_d")))
+            .unionAll(diff.select(F.lit(0).alias("_a"), F.lit(0).alias("_b"), F.lit(1).alias("_d")))
+        )
+        parts.append(
+            counts.agg(
+                F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("rows_first"),
+                F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("rows_second"),
+                F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("differing_rows"),
+            ).select(F.lit(name).alias("table_name"), "rows_first", "rows_second", "differing_rows")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rebuild_id_stability_check(
+    spark: SparkSession, raw_dir: str, partitions: tuple[int, int] = (3, 37)
+) -> DataFrame:
+    """Builds the warehouse twice with different shuffle parallelism and compares
+    the builds table by table (see ``compare_tables``). Correct builds give equal
+    counts and no differing rows."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    roots = []
+    try:
+        for n in partitions:
+            spark.conf.set(key, str(n))
+            root = scratch_path(spark, f"starhouse-rebuild-{n}")
+            build_warehouse(spark, raw_dir, root, resume=False).collect()
+            roots.append(root)
+    finally:
+        spark.conf.set(key, before)
+    return compare_tables(StoredWarehouse(spark, roots[0]), StoredWarehouse(spark, roots[1]))

@@ -23,12 +23,22 @@ _UNPIVOT = "\n    UNION ALL\n".join(
 
 _DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})"
 
-COUNT_ROWS_SQL = f"""
+_COUNT_ROWS_TEMPLATE = f"""
 SELECT count_point_id, shard, count_date, hour,
        CAST(floor(epoch(count_date)) AS BIGINT) + 3600 * CAST(hour AS BIGINT) AS unix_timestamp,
        local_authoirty_ons_code AS local_authority_ons_code, road_name, road_type, road_category,
        {", ".join(VEHICLE_COLUMNS)}
-FROM traffic_counts
+FROM {{source}}
+"""
+COUNT_ROWS_SQL = _COUNT_ROWS_TEMPLATE.format(source="traffic_counts")
+
+# The row of each count point, date and hour stored last.
+LATEST_RAW_SQL = """
+SELECT * EXCLUDE (pos, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY count_point_id, count_date, hour ORDER BY pos DESC) AS rn
+    FROM (SELECT *, row_number() OVER () AS pos FROM traffic_counts)
+    WHERE count_date IS NOT NULL AND hour IS NOT NULL
+) WHERE rn = 1
 """
 
 PARSED_LOG_SQL = f"""
@@ -64,8 +74,10 @@ FROM (
 )
 """
 
-WAREHOUSE_CTES = f"""
+_CTES_TEMPLATE = f"""
 WITH counts AS ({COUNT_ROWS_SQL}),
+latest_raw AS ({LATEST_RAW_SQL}),
+latest_counts AS ({_COUNT_ROWS_TEMPLATE.format(source="latest_raw")}),
 parsed_log AS ({PARSED_LOG_SQL}),
 intervals AS ({INTERVALS_SQL}),
 w_date AS (
@@ -113,7 +125,7 @@ known_intervals AS (
 ),
 matched AS (
     SELECT c.*, d.date_id, k.weather_id, rc.road_category_id, rn.road_name_id
-    FROM counts c
+    FROM {{fact_counts}} c
     JOIN w_date d ON d.unix_timestamp = c.unix_timestamp
     JOIN known_intervals k ON k.local_authority_ons_code = c.local_authority_ons_code
          AND c.unix_timestamp BETWEEN k.valid_from AND k.valid_to
@@ -130,6 +142,11 @@ facts AS (
 """
 
 
+WAREHOUSE_CTES = _CTES_TEMPLATE.replace("{fact_counts}", "counts")
+# As WAREHOUSE_CTES, but the facts come from the newest revision of each count.
+REVISED_CTES = _CTES_TEMPLATE.replace("{fact_counts}", "latest_counts")
+
+
 def warehouse_query(select: str) -> str:
     """A reference query: the warehouse CTEs followed by ``select``."""
     return WAREHOUSE_CTES + select
@@ -137,6 +154,7 @@ def warehouse_query(select: str) -> str:
 
 # Reference queries of the warehouse tables themselves.
 FACTS_SQL = warehouse_query("SELECT * FROM facts")
+REVISED_FACTS_SQL = REVISED_CTES + "SELECT * FROM facts"
 W_DATE_SQL = warehouse_query("SELECT * FROM w_date")
 W_LOCATION_SQL = warehouse_query("SELECT * FROM w_location")
 W_ROAD_CATEGORY_SQL = warehouse_query("SELECT * FROM w_road_category")

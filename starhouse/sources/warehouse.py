@@ -16,9 +16,16 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 
+# Facts are stored partitioned by the load that wrote them: ``full`` for a whole
+# build, or a batch id. Reloading a batch overwrites only its own partition, so a
+# batch is never counted twice. The column is hidden from readers of the table.
+LOAD_BATCH = "load_batch"
+FULL_LOAD = "full"
+
 
 def _cast_to_table(df: DataFrame, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
@@ -52,38 +59,60 @@ class StoredWarehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def table_with_loads(self, name: str = "facts") -> DataFrame:
+        """The facts with the ``load_batch`` that wrote each row."""
+        schema = T.StructType(TABLE_SCHEMAS["facts"].fields + [T.StructField(LOAD_BATCH, T.StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).orc(self.path(name))
+
     def table(self, name: str) -> DataFrame:
-        """A table's current contents (S4)."""
+        """A table's current contents."""
+        if name == "facts":
+            return self.table_with_loads().select(*TABLE_SCHEMAS["facts"].fieldNames())
         return self.spark.read.schema(TABLE_SCHEMAS[name]).orc(self.path(name))
 
     def create_tables(self) -> None:
-        """Drops and recreates the seven tables, empty (S6)."""
+        """Drops and recreates the seven tables, empty."""
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         for name in WAREHOUSE_TABLES:
             if self.database:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name])
-            empty.write.mode("overwrite").orc(self.path(name))
+            if name == "facts":
+                self.write_facts(empty, FULL_LOAD, replace_all=True)
+            else:
+                empty.write.mode("overwrite").orc(self.path(name))
             if self.database:
-                ddl = TABLE_SCHEMAS[name].toDDL()
+                cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS[name].fieldNames())
                 self.spark.sql(
-                    f"CREATE TABLE {self.qualified(name)} ({ddl}) USING ORC LOCATION '{self.path(name)}'"
+                    f"CREATE VIEW {self.qualified(name)} AS SELECT {cols} FROM orc.`{self.path(name)}`"
                 )
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
-        """Writes rows into a table, by column name, replacing (``overwrite``) or
-        adding to (``append``) its contents (S7)."""
+        """Writes rows into a table by column name, replacing (``overwrite``) or
+        adding to (``append``) its contents."""
+        if name == "facts":
+            if mode == "overwrite":
+                self.write_facts(df, FULL_LOAD, replace_all=True)
+                return
+            raise ValueError("facts are added by load batch: use write_facts")
         _cast_to_table(df, name).write.mode(mode).orc(self.path(name))
-        if self.database:
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+
+    def write_facts(self, df: DataFrame, batch: str, replace_all: bool = False) -> None:
+        """Writes facts as load ``batch``. ``replace_all`` replaces every load;
+        otherwise only the batch's own partition is replaced (idempotent reloads)."""
+        out = _cast_to_table(df, "facts").withColumn(LOAD_BATCH, F.lit(batch))
+        writer = out.write.partitionBy(LOAD_BATCH).mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        writer.orc(self.path("facts"))
 
     def row_counts(self) -> DataFrame:
         """table_name, row_count for the seven tables."""
         parts = [
-            self.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
+            self.table(name)
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "row_count")
             for name in WAREHOUSE_TABLES
         ]
         out = parts[0]
@@ -91,29 +120,32 @@ class StoredWarehouse:
             out = out.unionByName(p)
         return out
 
-    # Completion markers for resumable builds.
+    # Completion markers: tables of a resumable build, and loaded batches.
 
-    def _marker_dir(self) -> str:
-        return f"{self.root}/_build_state"
+    def _marker_dir(self, kind: str) -> str:
+        return f"{self.root}/_state/{kind}"
 
-    def mark_done(self, name: str, token: str) -> None:
-        row = [(name, token)]
-        self.spark.createDataFrame(row, "table_name string, token string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self._marker_dir()}/{name}")
+    def mark(self, kind: str, item: str, token: str) -> None:
+        """Records that ``item`` (a table or batch) was completed under ``token``."""
+        row = [(item, token)]
+        self.spark.createDataFrame(row, "item string, token string").coalesce(1).write.mode("overwrite").json(
+            f"{self._marker_dir(kind)}/{item}"
+        )
 
-    def clear_marks(self, token: str) -> None:
-        for name in WAREHOUSE_TABLES:
-            self.spark.createDataFrame([], "table_name string, token string").write.mode("overwrite").json(
-                f"{self._marker_dir()}/{name}"
-            )
+    def unmark(self, kind: str, item: str) -> None:
+        self.spark.createDataFrame([], "item string, token string").write.mode("overwrite").json(
+            f"{self._marker_dir(kind)}/{item}"
+        )
 
-    def done_tables(self, token: str) -> set[str]:
+    def marked(self, kind: str, token: str | None = None) -> set[str]:
+        """Items of ``kind`` completed (under ``token``, when given)."""
         try:
-            marks = self.spark.read.schema("table_name string, token string").json(f"{self._marker_dir()}/*")
-            return {r.table_name for r in marks.where(F.col("token") == token).collect()}
+            marks = self.spark.read.schema("item string, token string").json(f"{self._marker_dir(kind)}/*")
         except AnalysisException:
             return set()
+        if token is not None:
+            marks = marks.where(F.col("token") == token)
+        return {r.item for r in marks.select("item").collect()}
 
 
 def build_token(**arguments: object) -> str:
