@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.plans import analyses, approximate, dimensions, facts, incremental, quality, warehouse, weather
 from starhouse.session import scratch_path
+from starhouse.sources import exports
 from starhouse.sources.raw import load_raw, raw_table
 from starhouse.sources.shards import count_rows
 from starhouse.sources.warehouse import StoredWarehouse
@@ -300,3 +301,23 @@ def approx_heavy_roads(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sampled_weather_effect_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.sampled_weather_effect_by_month(_wh(spark, raw_dir))
+
+
+# Exports.
+
+
+def export_warehouse_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the session's warehouse as nine headed CSV outputs (facts by shard)."""
+    wh = _wh(spark, raw_dir)
+    raw = load_raw(spark, raw_dir)
+    out_dir = out_dir or scratch_path(spark, "starhouse-export")
+    with_shard = warehouse.facts_of(raw.counts, raw.weather_log, wh, carry=("shard",))
+    return exports.export_warehouse(wh, with_shard, out_dir, scratch_path(spark, "starhouse-export-staging"))
+
+
+def restore_warehouse_from_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exports the session's warehouse, then restores a new warehouse from the files."""
+    out_dir = scratch_path(spark, "starhouse-export")
+    export_warehouse_csv(spark, raw_dir, out_dir).collect()
+    restored = StoredWarehouse(spark, scratch_path(spark, "starhouse-restored"))
+    return exports.restore_warehouse(restored, out_dir)

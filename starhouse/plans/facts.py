@@ -57,10 +57,14 @@ def build_facts(
     w_road_name: DataFrame,
     w_vehicle_type: DataFrame,
     bucket_seconds: int = DAY_SECONDS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The facts of ``counts`` (as read by ``count_rows``) in stored column order."""
+    """The facts of ``counts`` (as read by ``count_rows``) in stored column order,
+    followed by the count columns named in ``carry`` (such as the shard of origin)."""
     keyed = (
-        counts.select(AUTHORITY, "unix_timestamp", "road_type", "road_category", "road_name", *VEHICLE_COLUMNS)
+        counts.select(
+            AUTHORITY, "unix_timestamp", "road_type", "road_category", "road_name", *VEHICLE_COLUMNS, *carry
+        )
         .where(F.col(AUTHORITY).isNotNull() & F.col("unix_timestamp").isNotNull())
         .join(w_date.select("unix_timestamp", "date_id"), "unix_timestamp")
         .join(
@@ -68,7 +72,9 @@ def build_facts(
             ["road_type", "road_category"],
         )
         .join(w_road_name.select("road_name", "road_name_id"), "road_name")
-        .select(AUTHORITY, "unix_timestamp", "date_id", "road_category_id", "road_name_id", *VEHICLE_COLUMNS)
+        .select(
+            AUTHORITY, "unix_timestamp", "date_id", "road_category_id", "road_name_id", *VEHICLE_COLUMNS, *carry
+        )
     )
     matched = interval_join(
         keyed,
@@ -79,10 +85,11 @@ def build_facts(
         high="valid_to",
         bucket_seconds=bucket_seconds,
     )
-    ids = [AUTHORITY, "date_id", "weather_id", "road_category_id", "road_name_id"]
+    ids = [AUTHORITY, "date_id", "weather_id", "road_category_id", "road_name_id", *carry]
     long = unpivot_positive(matched.select(*ids, *VEHICLE_COLUMNS), ids, VEHICLE_COLUMNS, "vehicle_type_name", "count")
     facts = long.join(w_vehicle_type.select("vehicle_type_name", "vehicle_type_id"), "vehicle_type_name")
-    return facts.select(*[F.col(c).cast(TABLE_SCHEMAS["facts"][c].dataType).alias(c) for c in FACT_COLUMNS])
+    typed = [F.col(c).cast(TABLE_SCHEMAS["facts"][c].dataType).alias(c) for c in FACT_COLUMNS]
+    return facts.select(*typed, *carry)
 
 
 def unpivot_vehicle_counts(counts: DataFrame) -> DataFrame:

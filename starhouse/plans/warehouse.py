@@ -57,7 +57,9 @@ def known_intervals_of(log: DataFrame, w_weather: DataFrame, bucket_seconds: int
     return known_weather_intervals(intervals, w_weather)
 
 
-def facts_of(counts_raw: DataFrame, log: DataFrame, dims, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def facts_of(
+    counts_raw: DataFrame, log: DataFrame, dims, bucket_seconds: int = DAY_SECONDS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Facts of raw counts against the dimensions of ``dims`` (anything with ``table``)."""
     return build_facts(
         count_rows(counts_raw),
@@ -67,6 +69,7 @@ def facts_of(counts_raw: DataFrame, log: DataFrame, dims, bucket_seconds: int =
         dims.table("w_road_name"),
         dims.table("w_vehicle_type"),
         bucket_seconds,
+        carry,
     )
 
 
