@@ -321,3 +321,8 @@ def restore_warehouse_from_exports(spark: SparkSession, raw_dir: str) -> DataFra
     export_warehouse_csv(spark, raw_dir, out_dir).collect()
     restored = StoredWarehouse(spark, scratch_path(spark, "starhouse-restored"))
     return exports.restore_warehouse(restored, out_dir)
+
+
+def streaming_late_count_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lateness of count rows against the newest count date stored before them."""
+    return quality.late_count_report(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")))

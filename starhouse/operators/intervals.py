@@ -23,6 +23,63 @@ def _bucket_of(time: Column, width: int) -> Column:
     return F.floor(time / F.lit(width)).cast("bigint")
 
 
+# Grouping columns; no leading underscore, so they can name partition folders.
+KEY_VALUE, KEY_NULL, BUCKET = "nb_key", "nb_key_null", "nb_bucket"
+
+
+def with_bucket_columns(df: DataFrame, key: str, time: str, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Adds non-null grouping columns for (key, time bucket); a null key and a null
+    time each form a group of their own, the null-time bucket sorting first."""
+    return df.select(
+        "*",
+        F.coalesce(F.col(key), F.lit("")).alias(KEY_VALUE),
+        F.col(key).isNull().alias(KEY_NULL),
+        F.coalesce(_bucket_of(F.col(time), bucket_seconds), F.lit(_NULL_BUCKET)).alias(BUCKET),
+    )
+
+
+def bucket_summary(rows: DataFrame, time: str) -> DataFrame:
+    """Per (key, bucket): the first and last time. One row per key and bucket."""
+    return rows.groupBy(KEY_VALUE, KEY_NULL, BUCKET).agg(
+        F.min(time).alias("_nb_first"), F.max(time).alias("_nb_last")
+    )
+
+
+def bucket_neighbours(summary: DataFrame) -> DataFrame:
+    """Per (key, bucket): the last time of the previous non-empty bucket and the
+    first time of the next one (null at the ends)."""
+    by_key = Window.partitionBy(KEY_VALUE, KEY_NULL).orderBy(BUCKET)
+    return summary.select(
+        KEY_VALUE,
+        KEY_NULL,
+        BUCKET,
+        F.lag("_nb_last").over(by_key).alias("_nb_before"),
+        F.lead("_nb_first").over(by_key).alias("_nb_after"),
+    )
+
+
+def neighbours_within(
+    rows: DataFrame,
+    neighbours: DataFrame,
+    columns: list[str],
+    time: str,
+    tie_break: list[Column],
+    prev_col: str,
+    next_col: str,
+) -> DataFrame:
+    """Previous and next times for ``rows`` (with bucket columns), taking the times
+    across bucket edges from ``neighbours``; the window sorts one bucket at a time."""
+    joined = rows.join(neighbours, [KEY_VALUE, KEY_NULL, BUCKET])
+    in_bucket = Window.partitionBy(KEY_VALUE, KEY_NULL, BUCKET).orderBy(F.col(time).asc_nulls_first(), *tie_break)
+    is_first = F.lag(F.lit(1)).over(in_bucket).isNull()
+    is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
+    return joined.select(
+        *columns,
+        F.when(is_first, F.col("_nb_before")).otherwise(F.lag(time).over(in_bucket)).alias(prev_col),
+        F.when(is_last, F.col("_nb_after")).otherwise(F.lead(time).over(in_bucket)).alias(next_col),
+    )
+
+
 def neighbour_times(
     df: DataFrame,
     key: str,
@@ -38,35 +95,12 @@ def neighbour_times(
     first row has a null previous time and the last a null next time. A null key is
     a group of its own. The result equals ``lag``/``lead`` over a window partitioned
     by ``key`` alone, but each task only sorts one (key, bucket) slice."""
-    kv, kn, b = "_nb_key", "_nb_key_null", "_nb_bucket"
     # One shuffle by (key, bucket). The per-bucket summary, the join back and the
     # window all keep that partitioning, so the input is read and moved once.
-    rows = df.select(
-        "*",
-        F.coalesce(F.col(key), F.lit("")).alias(kv),
-        F.col(key).isNull().alias(kn),
-        F.coalesce(_bucket_of(F.col(time), bucket_seconds), F.lit(_NULL_BUCKET)).alias(b),
-    ).repartition(kv, kn, b)
-    # Per bucket: its last and first time, then the neighbouring buckets' values.
+    rows = with_bucket_columns(df, key, time, bucket_seconds).repartition(KEY_VALUE, KEY_NULL, BUCKET)
     # Small: one row per key and bucket, bounded by keys x time span / bucket width.
-    summary = rows.groupBy(kv, kn, b).agg(F.max(time).alias("_nb_last"), F.min(time).alias("_nb_first"))
-    by_key = Window.partitionBy(kv, kn).orderBy(b)
-    summary = summary.select(
-        kv,
-        kn,
-        b,
-        F.lag("_nb_last").over(by_key).alias("_nb_before"),
-        F.lead("_nb_first").over(by_key).alias("_nb_after"),
-    )
-    joined = rows.join(summary, [kv, kn, b])
-    in_bucket = Window.partitionBy(kv, kn, b).orderBy(F.col(time).asc_nulls_first(), *tie_break)
-    is_first = F.lag(F.lit(1)).over(in_bucket).isNull()
-    is_last = F.lead(F.lit(1)).over(in_bucket).isNull()
-    return joined.select(
-        *df.columns,
-        F.when(is_first, F.col("_nb_before")).otherwise(F.lag(time).over(in_bucket)).alias(prev_col),
-        F.when(is_last, F.col("_nb_after")).otherwise(F.lead(time).over(in_bucket)).alias(next_col),
-    )
+    neighbours = bucket_neighbours(bucket_summary(rows, time))
+    return neighbours_within(rows, neighbours, df.columns, time, tie_break, prev_col, next_col)
 
 
 def midpoint_bounds(t: str, prev: str, nxt: str) -> tuple[Column, Column]:

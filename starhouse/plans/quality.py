@@ -210,3 +210,34 @@ def weather_condition_holes(intervals: DataFrame, w_weather: DataFrame) -> DataF
         F.count(F.when(hole, F.lit(1))).alias("hole_observations"),
         F.coalesce(F.sum(width), F.lit(0.0)).alias("hole_seconds"),
     )
+
+
+def late_count_report(counts: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
+    """How late count rows arrive: for each dated row in stored order, the newest
+    count_date among all earlier rows minus its own, in whole days; one row per
+    lateness above 0 with the number of rows.
+
+    ``counts`` must carry ``_position``. The running maximum is computed in
+    parallel: each chunk of ``chunk_rows`` consecutive rows is scanned on its own,
+    and a small table of chunk maxima (one row per chunk) supplies the maximum of
+    everything before the chunk."""
+    from pyspark.sql import Window
+
+    from starhouse.functions.time import epoch_seconds
+
+    day = epoch_seconds("count_date", counts.schema["count_date"].dataType)
+    rows = counts.where(F.col("count_date").isNotNull()).select(
+        F.col("_position.file_path").alias("_file"),
+        F.col("_position.row_index").alias("_row"),
+        F.floor(F.col("_position.row_index") / F.lit(chunk_rows)).alias("_chunk"),
+        day.alias("_day"),
+    )
+    chunk_max = rows.groupBy("_file", "_chunk").agg(F.max("_day").alias("_m"))
+    earlier_chunks = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunk_max.select("_file", "_chunk", F.max("_m").over(earlier_chunks).alias("_before"))
+    earlier_rows = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.col("_before"), F.max("_day").over(earlier_rows))
+    late = rows.join(before, ["_file", "_chunk"]).select(
+        F.floor((newest - F.col("_day")) / F.lit(86400)).cast("int").alias("days_late")
+    )
+    return late.where(F.col("days_late") > 0).groupBy("days_late").agg(F.count(F.lit(1)).alias("rows"))

@@ -132,3 +132,23 @@ SELECT local_authority_ons_code, count(*) AS observations, count(*) FILTER (WHER
 FROM flagged GROUP BY 1
 """
 )
+
+DISTINCT_COUNT_ROWS_SQL = f"SELECT DISTINCT {_ALL} FROM traffic_counts"
+
+HOURLY_VEHICLE_TOTALS_SQL = f"""
+SELECT local_authoirty_ons_code AS local_authority_ons_code, count_date, hour, count(*) AS rows,
+       CAST(sum({_POSITIVE}) AS BIGINT) AS vehicles
+FROM traffic_counts
+WHERE local_authoirty_ons_code IS NOT NULL AND count_date IS NOT NULL AND hour IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+LATE_COUNT_REPORT_SQL = """
+SELECT CAST(days_late AS INT) AS days_late, count(*) AS rows FROM (
+    SELECT date_diff('day', CAST(count_date AS DATE),
+                     CAST(max(count_date) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DATE))
+           AS days_late, count_date
+    FROM (SELECT *, row_number() OVER () AS pos FROM traffic_counts)
+) WHERE count_date IS NOT NULL AND days_late > 0
+GROUP BY 1
+"""
