@@ -40,6 +40,8 @@ from starhouse.sources.shards import count_rows
 from starhouse.sources.warehouse import LOAD_BATCH, StoredWarehouse
 
 STREAM_BATCH = "stream_batch"
+BLOCK = "nb_block"
+BLOCK_BUCKETS = 32
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -195,11 +197,14 @@ def start_weather_intervals(
     obs_dir, summary_dir, iv_dir = f"{state_dir}/observations", f"{state_dir}/summary", f"{state_dir}/intervals"
     dim_dir = f"{state_dir}/w_weather"
     obs_cols = ["line_id", AUTHORITY, "unix_timestamp", "condition"]
+    # Storage blocks of consecutive buckets: fewer, larger files than one folder
+    # per bucket. A touched block is recomputed and replaced whole.
+    block = F.floor(F.col(BUCKET) / F.lit(BLOCK_BUCKETS)).alias(BLOCK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = with_bucket_columns(parse_weather_log(batch), AUTHORITY, "unix_timestamp", bucket_seconds)
-        new = materialize(new)
-        _write_batch(new, obs_dir, batch_id, (BUCKET,))
+        new = materialize(new.select("*", block))
+        _write_batch(new, obs_dir, batch_id, (BLOCK,))
         # Conditions: new members only (ids depend on the text alone).
         known = _read_or_empty(spark, dim_dir, TABLE_SCHEMAS["w_weather"])
         materialize(new_members(known, weather_dimension(batch), "w_weather")).write.mode("append").parquet(dim_dir)
@@ -218,12 +223,15 @@ def start_weather_intervals(
             KEY_VALUE, KEY_NULL, BUCKET,
             F.lag(BUCKET).over(by_key).alias("_b_before"), F.lead(BUCKET).over(by_key).alias("_b_after"),
         ).join(new.select(KEY_VALUE, KEY_NULL, BUCKET).distinct(), [KEY_VALUE, KEY_NULL, BUCKET], "left_semi")
-        touched = around.select(F.explode(F.array(BUCKET, "_b_before", "_b_after")).alias(BUCKET)).where(
-            F.col(BUCKET).isNotNull()
-        ).distinct()
-        # The touched buckets are few (days reached by one micro-batch).
-        days = [r[0] for r in touched.collect()]
-        rows = spark.read.parquet(obs_dir).where(F.col(BUCKET).isin(days)).drop(STREAM_BATCH)
+        touched = (
+            around.select(F.explode(F.array(BUCKET, "_b_before", "_b_after")).alias(BUCKET))
+            .where(F.col(BUCKET).isNotNull())
+            .select(block)
+            .distinct()
+        )
+        # The touched blocks are few (the time reached by one micro-batch).
+        blocks = [r[0] for r in touched.collect()]
+        rows = spark.read.parquet(obs_dir).where(F.col(BLOCK).isin(blocks)).drop(STREAM_BATCH)
         neighbours = bucket_neighbours(summary)
         bounded = neighbours_within(
             rows,
@@ -235,8 +243,8 @@ def start_weather_intervals(
             "next_timestamp",
         )
         low, high = midpoint_bounds("unix_timestamp", "prev_timestamp", "next_timestamp")
-        intervals = bounded.select(*obs_cols, BUCKET, low.alias("valid_from"), high.alias("valid_to"))
-        intervals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(iv_dir)
+        intervals = bounded.select(*obs_cols, block, low.alias("valid_from"), high.alias("valid_to"))
+        intervals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(iv_dir)
 
     return _start(log_stream, update, checkpoint, available_now)
 
