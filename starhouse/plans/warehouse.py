@@ -107,8 +107,7 @@ def build_warehouse_from(
     token = token or build_token(root=root, database=database, bucket_seconds=bucket_seconds)
     done = wh.marked("tables", token) if resume else set()
     if not done:
-        for name in WAREHOUSE_TABLES:
-            wh.unmark("tables", name)
+        wh.unmark_all("tables", WAREHOUSE_TABLES)
         wh.create_tables()
     dims = dimension_frames(spark, raw)
     for name in WAREHOUSE_TABLES:

@@ -10,6 +10,7 @@ area). A small completion marker per table lets a stopped build resume.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 import json
 from collections.abc import Mapping
 
@@ -71,10 +72,12 @@ class StoredWarehouse:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).orc(self.path(name))
 
     def create_tables(self) -> None:
-        """Drops and recreates the seven tables, empty."""
+        """Drops and recreates the seven tables, empty. The seven small writes are
+        independent and run as concurrent Spark jobs."""
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        for name in WAREHOUSE_TABLES:
+
+        def recreate(name: str) -> None:
             if self.database:
                 self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
@@ -85,9 +88,10 @@ class StoredWarehouse:
                 empty.write.mode("overwrite").orc(self.path(name))
             if self.database:
                 cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS[name].fieldNames())
-                self.spark.sql(
-                    f"CREATE VIEW {self.qualified(name)} AS SELECT {cols} FROM orc.`{self.path(name)}`"
-                )
+                self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS SELECT {cols} FROM orc.`{self.path(name)}`")
+
+        with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+            list(pool.map(recreate, WAREHOUSE_TABLES))
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
         """Writes rows into a table by column name, replacing (``overwrite``) or
@@ -132,6 +136,10 @@ class StoredWarehouse:
             f"{self._marker_dir(kind)}/{item}"
         )
 
+    def unmark_all(self, kind: str, items: list[str]) -> None:
+        with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+            list(pool.map(lambda item: self.unmark(kind, item), items))
+
     def unmark(self, kind: str, item: str) -> None:
         self.spark.createDataFrame([], "item string, token string").write.mode("overwrite").json(
             f"{self._marker_dir(kind)}/{item}"
