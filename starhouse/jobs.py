@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import analyses, approximate, dimensions, facts, incremental, quality, warehouse, weather
+from pyspark.sql import functions as F
+
+from starhouse.plans import analyses, approximate, dimensions, facts, incremental, modelling, quality, warehouse, weather
+from starhouse.schemas import AUTHORITY as AUTHORITY_COL
 from starhouse.session import scratch_path
 from starhouse.sources import exports
 from starhouse.sources.raw import load_raw, raw_table
@@ -326,3 +329,42 @@ def restore_warehouse_from_exports(spark: SparkSession, raw_dir: str) -> DataFra
 def streaming_late_count_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lateness of count rows against the newest count date stored before them."""
     return quality.late_count_report(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")))
+
+
+# Learned screens and estimates.
+
+
+def missing_hour_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return modelling.missing_hour_estimates(read_count_shards(spark, raw_dir))
+
+
+def count_anomaly_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return modelling.count_anomaly_flags(read_count_shards(spark, raw_dir))
+
+
+def count_point_profile_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return modelling.count_point_profile_clusters(read_count_shards(spark, raw_dir))
+
+
+def cycle_count_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out accuracy of the cycle count model on rows with weather."""
+    raw = load_raw(spark, raw_dir)
+    counts = count_rows(quality.stored_position(raw.counts), carry=("_position",))
+    known = known_weather_intervals(spark, raw_dir)
+    from starhouse.operators.intervals import interval_join
+
+    points = counts.where(counts[AUTHORITY_COL].isNotNull() & counts["unix_timestamp"].isNotNull()).select(
+        "_position", AUTHORITY_COL, "unix_timestamp"
+    )
+    pairs = interval_join(
+        points,
+        known.select(AUTHORITY_COL, "valid_from", "valid_to", "weather_category"),
+        key=AUTHORITY_COL,
+        time="unix_timestamp",
+        low="valid_from",
+        high="valid_to",
+    )
+    # A count on a midpoint of two conditions keeps one pair: the less favorable.
+    matched = pairs.groupBy("_position").agg(F.max("weather_category").alias("weather_category"))
+    rows = modelling.cycle_training_rows(counts, matched, dimensions.location_dimension(raw.regions, raw.authorities))
+    return modelling.cycle_count_model(rows)
