@@ -256,3 +256,15 @@ FROM facts WHERE local_authority_ons_code NOT IN (SELECT local_authority_ons_cod
 GROUP BY 1
 """
 )
+
+PUBLISHED_VIEW_COUNTS_SQL = (
+    f"SELECT 'analiza1' AS view_name, (SELECT count(*) FROM ({WEATHER_EFFECT_BY_MONTH_SQL})) AS row_count\n"
+    f"UNION ALL\nSELECT 'analiza2', (SELECT count(*) FROM ({REGIONAL_CYCLING_GROWTH_SQL}))"
+)
+
+HEAVY_ROADS_SQL = warehouse_query(
+    """
+, r AS (SELECT n.road_name, sum(f.count) AS s FROM facts f JOIN w_road_name n USING (road_name_id) GROUP BY 1)
+SELECT road_name, CAST(s AS BIGINT) AS estimated_count FROM r WHERE s >= 0.01 * (SELECT sum(s) FROM r)
+"""
+)

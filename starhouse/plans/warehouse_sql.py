@@ -16,7 +16,7 @@ from starhouse.schemas import VEHICLE_COLUMNS, VEHICLE_TYPES
 _VEHICLE_ROWS = ",\n        ".join(f"('{name}', '{cat}', '{genre}')" for name, cat, genre in VEHICLE_TYPES)
 
 _UNPIVOT = "\n    UNION ALL\n".join(
-    f"    SELECT local_authority_ons_code, date_id, weather_id, road_category_id, road_name_id, "
+    f"    SELECT local_authority_ons_code, date_id, weather_id, road_category_id, road_name_id, shard, "
     f"'{v}' AS vehicle_type_name, {v} AS count FROM matched WHERE {v} > 0"
     for v in VEHICLE_COLUMNS
 )
@@ -132,12 +132,16 @@ matched AS (
     JOIN w_road_category rc ON rc.road_type = c.road_type AND rc.road_category = c.road_category
     JOIN w_road_name rn ON rn.road_name = c.road_name
 ),
-facts AS (
+facts_with_shard AS (
     SELECT u.local_authority_ons_code, u.date_id, u.weather_id, u.road_category_id, u.road_name_id,
-           v.vehicle_type_id, CAST(u.count AS INT) AS count
+           v.vehicle_type_id, CAST(u.count AS INT) AS count, u.shard
     FROM (
 {_UNPIVOT}
     ) u JOIN w_vehicle_type v USING (vehicle_type_name)
+),
+facts AS (
+    SELECT local_authority_ons_code, date_id, weather_id, road_category_id, road_name_id, vehicle_type_id, count
+    FROM facts_with_shard
 )
 """
 
@@ -176,3 +180,57 @@ UNPIVOTED_COUNTS_SQL = "\nUNION ALL\n".join(
     f"FROM traffic_counts WHERE {v} > 0"
     for v in VEHICLE_COLUMNS
 )
+
+_TABLES = ["facts", "w_date", "w_location", "w_road_category", "w_road_name", "w_vehicle_type", "w_weather"]
+
+# Row count of each warehouse table after a build (or a resumed build, or a restore).
+TABLE_ROW_COUNTS_SQL = warehouse_query(
+    "\n" + "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _TABLES)
+)
+
+# Two correct builds: equal counts and no differing rows.
+REBUILD_COMPARISON_SQL = warehouse_query(
+    "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows_first, count(*) AS rows_second, 0 AS differing_rows FROM {t}"
+        for t in _TABLES
+    )
+)
+
+# Dimensions after the upsert: the whole table's members, no id changed.
+UPSERTED_DIMENSIONS_SQL = warehouse_query(
+    "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows, 0 AS changed_ids FROM {t}"
+        for t in ["w_date", "w_road_category", "w_road_name"]
+    )
+)
+
+# Rows per export file: one per dimension and one per shard of origin of the facts.
+EXPORT_ROW_COUNTS_SQL = warehouse_query(
+    "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'e_{t}.csv' AS file_name, count(*) AS row_count FROM {t}" for t in _TABLES if t != "facts"
+    )
+    + "\nUNION ALL\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'e_facts_{s}.csv', count(*) FROM facts_with_shard WHERE shard = '{s}'"
+        for s in ["north_england", "south_england", "scotland"]
+    )
+)
+
+# Ids unique and every fact key resolving.
+DIMENSION_KEY_AUDIT_SQL = warehouse_query(
+    "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows, count(DISTINCT {i}) AS distinct_ids, "
+        f"(SELECT count(*) FROM facts WHERE {i} NOT IN (SELECT {i} FROM {t})) AS orphan_facts FROM {t}"
+        for t, i in [
+            ("w_date", "date_id"),
+            ("w_road_category", "road_category_id"),
+            ("w_road_name", "road_name_id"),
+            ("w_vehicle_type", "vehicle_type_id"),
+            ("w_weather", "weather_id"),
+        ]
+    )
+)
