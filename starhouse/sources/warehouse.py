@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 
 from starhouse.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 
-# Facts are stored partitioned by the load that wrote them: ``full`` for a whole
-# build, or a batch id. Reloading a batch overwrites only its own partition, so a
-# batch is never counted twice. The column is hidden from readers of the table.
+# Facts are stored partitioned by the load that wrote them (``full`` for a whole
+# build, or a batch id) and then by vehicle type. Reloading a batch overwrites only
+# its own partitions, so a batch is never counted twice. The load column is hidden
+# from readers of the table.
 LOAD_BATCH = "load_batch"
 FULL_LOAD = "full"
 
@@ -107,7 +108,10 @@ class StoredWarehouse:
         """Writes facts as load ``batch``. ``replace_all`` replaces every load;
         otherwise only the batch's own partition is replaced (idempotent reloads)."""
         out = _cast_to_table(df, "facts").withColumn(LOAD_BATCH, F.lit(batch))
-        writer = out.write.partitionBy(LOAD_BATCH).mode("overwrite")
+        # Also by vehicle type: analyses that keep a few vehicle types (cycles alone,
+        # two-wheelers and passenger vehicles) then read only those folders, pruned
+        # at run time through the broadcast vehicle dimension.
+        writer = out.write.partitionBy(LOAD_BATCH, "vehicle_type_id").mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         writer.orc(self.path("facts"))
 
