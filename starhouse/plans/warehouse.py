@@ -105,9 +105,10 @@ def build_warehouse_from(
     later, resumed run). ``token`` identifies the inputs for resuming."""
     wh = StoredWarehouse(spark, root, database)
     token = token or build_token(root=root, database=database, bucket_seconds=bucket_seconds)
-    done = wh.marked("tables", token) if resume else set()
+    run = wh.current_run(token) if resume else None
+    done = wh.marked("tables", run) if run else set()
     if not done:
-        wh.unmark_all("tables", WAREHOUSE_TABLES)
+        run = wh.start_run(token)
         wh.create_tables()
     dims = dimension_frames(spark, raw)
     for name in WAREHOUSE_TABLES:
@@ -121,7 +122,7 @@ def build_warehouse_from(
         else:
             df = dims[name]
         wh.write(df, name)
-        wh.mark("tables", name, token)
+        wh.mark("tables", name, run)
     return wh.row_counts()
 
 

@@ -17,6 +17,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Fact writes fan out to one folder per vehicle type; keeping that many files
+    # open per task avoids sorting each task's rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -82,7 +83,7 @@ class StoredWarehouse:
             if self.database:
                 self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+            empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).coalesce(1)
             if name == "facts":
                 self.write_facts(empty, FULL_LOAD, replace_all=True)
             else:
@@ -140,15 +141,29 @@ class StoredWarehouse:
             f"{self._marker_dir(kind)}/{item}"
         )
 
-    def unmark_all(self, kind: str, items: list[str]) -> None:
-        with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-            list(pool.map(lambda item: self.unmark(kind, item), items))
-
     def unmark(self, kind: str, item: str) -> None:
-        self.spark.createDataFrame([], "item string, token string").write.mode("overwrite").json(
+        self.spark.createDataFrame([], "item string, token string").coalesce(1).write.mode("overwrite").json(
             f"{self._marker_dir(kind)}/{item}"
         )
 
+    def start_run(self, token: str) -> str:
+        """Starts a new run of a resumable build with arguments ``token``; table
+        markers of earlier runs no longer count. Returns the run's marker token."""
+        run = f"{token}:{uuid.uuid4().hex}"
+        self.spark.createDataFrame([("run", run)], "item string, token string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(self._marker_dir("run"))
+        return run
+
+    def current_run(self, token: str) -> str | None:
+        """The run started last with arguments ``token``, if it was the last run."""
+        try:
+            rows = self.spark.read.schema("item string, token string").json(self._marker_dir("run")).collect()
+        except AnalysisException:
+            return None
+        runs = [r.token for r in rows if r.token and r.token.startswith(f"{token}:")]
+        return runs[0] if runs else None
+
     def marked(self, kind: str, token: str | None = None) -> set[str]:
         """Items of ``kind`` completed (under ``token``, when given)."""
         try:
