@@ -83,18 +83,40 @@ class StoredWarehouse:
             if self.database:
                 self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name + '_by_load')}")
             empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).coalesce(1)
             if name == "facts":
-                self.write_facts(empty, FULL_LOAD, replace_all=True)
+                self.write_facts(empty, FULL_LOAD, replace_all=True, refresh=False)
             else:
                 empty.write.mode("overwrite").orc(self.path(name))
             if self.database:
-                cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS[name].fieldNames())
-                self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS SELECT {cols} FROM orc.`{self.path(name)}`")
+                self._register(name)
 
         with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
             list(pool.map(recreate, WAREHOUSE_TABLES))
 
+    def _register(self, name: str) -> None:
+        """Catalog entries over the table's folder: a table for a dimension; for the
+        facts a partitioned table of all loads and a view of the stored columns."""
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
+        if name != "facts":
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl}) USING ORC LOCATION '{self.path(name)}'")
+            return
+        by_load = self.qualified(name + "_by_load")
+        self.spark.sql(
+            f"CREATE TABLE {by_load} ({ddl}, `{LOAD_BATCH}` string) USING ORC "
+            f"PARTITIONED BY (`{LOAD_BATCH}`, `vehicle_type_id`) LOCATION '{self.path(name)}'"
+        )
+        cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS[name].fieldNames())
+        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS SELECT {cols} FROM {by_load}")
+
+    def refresh(self, name: str) -> None:
+        if self.database:
+            target = self.qualified(name + "_by_load" if name == "facts" else name)
+            if name == "facts":
+                self.spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+            self.spark.sql(f"REFRESH TABLE {target}")
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
         """Writes rows into a table by column name, replacing (``overwrite``) or
         adding to (``append``) its contents."""
@@ -104,8 +126,9 @@ class StoredWarehouse:
                 return
             raise ValueError("facts are added by load batch: use write_facts")
         _cast_to_table(df, name).write.mode(mode).orc(self.path(name))
+        self.refresh(name)
 
-    def write_facts(self, df: DataFrame, batch: str, replace_all: bool = False) -> None:
+    def write_facts(self, df: DataFrame, batch: str, replace_all: bool = False, refresh: bool = True) -> None:
         """Writes facts as load ``batch``. ``replace_all`` replaces every load;
         otherwise only the batch's own partition is replaced (idempotent reloads)."""
         out = _cast_to_table(df, "facts").withColumn(LOAD_BATCH, F.lit(batch))
@@ -115,6 +138,8 @@ class StoredWarehouse:
         writer = out.write.partitionBy(LOAD_BATCH, "vehicle_type_id").mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         writer.orc(self.path("facts"))
+        if refresh:
+            self.refresh("facts")
 
     def row_counts(self) -> DataFrame:
         """table_name, row_count for the seven tables."""

@@ -73,3 +73,16 @@ def test_missing_column_is_named(spark):
     df = _count(spark, dt.datetime(2010, 1, 1), 1).drop("road_type")
     with pytest.raises(MissingColumnError, match="road_type"):
         count_rows(df)
+
+
+def test_database_registers_readable_views(spark):
+    from starhouse.plans import warehouse
+    from starhouse.session import scratch_path
+    from tests.support import data_dir
+
+    root = scratch_path(spark, "test-db")
+    warehouse.build_warehouse(spark, data_dir("sf0.001"), root, database="starhouse_test").collect()
+    n = spark.sql("SELECT count(*) AS n FROM starhouse_test.facts").first().n
+    cols = spark.table("starhouse_test.facts").columns
+    assert n > 0 and cols == ["local_authority_ons_code", "date_id", "weather_id", "road_category_id",
+                              "road_name_id", "vehicle_type_id", "count"]
