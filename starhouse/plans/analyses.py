@@ -34,7 +34,9 @@ def _locations(wh) -> DataFrame:
     return F.broadcast(wh.table("w_location").select(AUTHORITY, "region_name"))
 
 
-def _weather_mix(wh, key: str, sample: tuple[float, int] | None = None) -> DataFrame:
+def weather_mix(wh, key: str, sample: tuple[float, int] | None = None) -> DataFrame:
+    """Facts of vehicle categories L and M with their weather category and the
+    w_date column ``key``; ``sample`` (fraction, seed) keeps a Bernoulli sample."""
     facts = wh.table("facts").select("date_id", "weather_id", "vehicle_type_id", "count")
     if sample is not None:
         facts = facts.sample(fraction=sample[0], seed=sample[1])
@@ -51,7 +53,7 @@ def weather_effect_by_month(wh) -> DataFrame:
     unfavorable weather divided by the same in favorable weather. A value below 1
     means bad weather has fewer two-wheelers per passenger vehicle. Months lacking
     any of the four sums are absent. Sorted by month."""
-    mix = _weather_mix(wh, "month")
+    mix = weather_mix(wh, "month")
     out = ratio_of_ratios(
         mix, ["month"], "weather_category", WEATHER_PAIR, "vehicle_type_category", CATEGORY_PAIR, "count"
     )
@@ -60,7 +62,7 @@ def weather_effect_by_month(wh) -> DataFrame:
 
 def weather_effect_by_hour(wh) -> DataFrame:
     """The weather ratio of ratios per hour of day, all dates pooled; sorted by hour."""
-    mix = _weather_mix(wh, "hour")
+    mix = weather_mix(wh, "hour")
     out = ratio_of_ratios(
         mix, ["hour"], "weather_category", WEATHER_PAIR, "vehicle_type_category", CATEGORY_PAIR, "count"
     )

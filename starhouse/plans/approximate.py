@@ -7,12 +7,12 @@ sketch and only sketches cross the shuffle, however skewed the groups are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.reshape import unpivot_positive
-from starhouse.plans.analyses import CATEGORY_PAIR, WEATHER_PAIR, _weather_mix
 from starhouse.operators.measures import ratio_of_ratios
+from starhouse.operators.reshape import unpivot_positive
+from starhouse.plans.analyses import CATEGORY_PAIR, WEATHER_PAIR, weather_mix
 from starhouse.schemas import AUTHORITY, RAW_AUTHORITY_COLUMN, VEHICLE_COLUMNS
 
 # Relative standard deviation of the distinct-count sketches (about 1% error).
@@ -61,7 +61,8 @@ def heavy_roads(wh, min_share: float = 0.01) -> DataFrame:
     the sum of those road sums. The estimate is the exact sum."""
     per_road = wh.table("facts").groupBy("road_name_id").agg(F.sum("count").alias("_s"))
     named = per_road.join(wh.table("w_road_name"), "road_name_id")
-    total = F.sum("_s").over(_whole())
+    # A window over the per-road sums only (one row per road), not over the facts.
+    total = F.sum("_s").over(Window.partitionBy())
     return (
         named.select("road_name", F.col("_s").cast("bigint").alias("estimated_count"), total.alias("_total"))
         .where(F.col("estimated_count") >= F.lit(min_share) * F.col("_total"))
@@ -69,17 +70,10 @@ def heavy_roads(wh, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # A window over the per-road sums only (one row per road), not over the facts.
-    return Window.partitionBy()
-
-
 def sampled_weather_effect_by_month(wh, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """The monthly weather ratio of ratios estimated from a Bernoulli sample of the
     facts (each fact kept with probability ``fraction``)."""
-    mix = _weather_mix(wh, "month", sample=(fraction, seed))
+    mix = weather_mix(wh, "month", sample=(fraction, seed))
     out = ratio_of_ratios(
         mix, ["month"], "weather_category", WEATHER_PAIR, "vehicle_type_category", CATEGORY_PAIR, "count"
     )
