@@ -20,7 +20,7 @@ from starhouse.schemas import AUTHORITY, DIMENSION_IDS, VEHICLE_COLUMNS
 
 BASE_YEAR = 2010
 CYCLING_GENRE = "human_powered"
-# Q1's comparison: two-wheelers (L) against passenger vehicles (M), unfavorable
+# The weather effect compares two-wheelers (L) with passenger vehicles (M), unfavorable
 # weather against favorable.
 WEATHER_PAIR = ("favorable", "unfavorable")
 CATEGORY_PAIR = ("L", "M")
