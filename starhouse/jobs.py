@@ -17,7 +17,7 @@ from starhouse.schemas import AUTHORITY as AUTHORITY_COL
 from starhouse.session import scratch_path
 from starhouse.sources import exports
 from starhouse.sources.raw import load_raw, raw_table
-from starhouse.sources.shards import count_rows
+from starhouse.sources.shards import count_rows, typed_raw_counts
 from starhouse.sources.warehouse import StoredWarehouse
 
 
@@ -220,7 +220,7 @@ def validate_count_rows(spark: SparkSession, raw_dir: str, out_dir: str | None =
     folder in the shared checkpoint folder) and returns one row per failed rule."""
     out_dir = out_dir or scratch_path(spark, "starhouse-validated-counts")
     _, quarantine = quality.split_count_rows(
-        raw_table(spark, raw_dir, "traffic_counts"), raw_table(spark, raw_dir, "authorities"), out_dir
+        typed_raw_counts(raw_table(spark, raw_dir, "traffic_counts")), raw_table(spark, raw_dir, "authorities"), out_dir
     )
     return quality.quarantined_rules(spark.read.parquet(quarantine))
 
@@ -233,11 +233,12 @@ def quarantine_weather_lines(spark: SparkSession, raw_dir: str, out_dir: str | N
 
 
 def duplicate_count_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.duplicate_count_rows(raw_table(spark, raw_dir, "traffic_counts"))
+    return quality.duplicate_count_rows(typed_raw_counts(raw_table(spark, raw_dir, "traffic_counts")))
 
 
 def latest_count_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.latest_count_revisions(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")))
+    positioned = quality.stored_position(raw_table(spark, raw_dir, "traffic_counts"))
+    return quality.latest_count_revisions(typed_raw_counts(positioned, carry=("_position",)))
 
 
 def unmatched_counts_by_authority(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -56,6 +56,14 @@ def ntz_as_instant(c: Column) -> Column:
     return F.timestamp_micros(F.unix_timestamp(c) * F.lit(1000000) + micros_of_second)
 
 
+def typed_raw_counts(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The raw count columns by name, in delivered order and with their names (the
+    misspelt authority header included), typed; ``count_date`` as an instant read
+    as UTC. Columns named in ``carry`` are passed through at the end."""
+    schema = T.StructType(RAW_COUNT_SCHEMA.fields + [counts.schema[c] for c in carry])
+    return conform(counts, schema, "traffic counts")
+
+
 def count_rows(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stacked raw count rows with the repaired authority header and the hour's epoch.
 

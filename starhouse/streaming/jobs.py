@@ -37,7 +37,7 @@ from starhouse.plans.quality import positive_sum
 from starhouse.plans.warehouse import known_intervals_of
 from starhouse.plans.weather import parse_weather_log, weather_dimension
 from starhouse.schemas import AUTHORITY, RAW_COUNT_COLUMNS, TABLE_SCHEMAS, VEHICLE_COLUMNS
-from starhouse.sources.shards import count_rows
+from starhouse.sources.shards import count_rows, typed_raw_counts
 from starhouse.sources.warehouse import LOAD_BATCH, StoredWarehouse
 
 STREAM_BATCH = "stream_batch"
@@ -133,7 +133,8 @@ def start_count_dedup(counts_stream: DataFrame, out_dir: str, checkpoint: str, a
     """Passes each distinct raw count row (all columns, nulls equal) on once, however
     far apart its copies arrive. The state holds a 256-bit digest per distinct row
     rather than the row itself; the file sink commits each micro-batch once."""
-    keyed = counts_stream.withColumn("_row_key", F.sha2(key_text(*RAW_COUNT_COLUMNS), 256))
+    typed = typed_raw_counts(counts_stream)
+    keyed = typed.withColumn("_row_key", F.sha2(key_text(*RAW_COUNT_COLUMNS), 256))
     distinct = keyed.dropDuplicates(["_row_key"]).drop("_row_key")
     writer = distinct.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
