@@ -368,3 +368,12 @@ def cycle_count_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     matched = pairs.groupBy("_position").agg(F.max("weather_category").alias("weather_category"))
     rows = modelling.cycle_training_rows(counts, matched, dimensions.location_dimension(raw.regions, raw.authorities))
     return modelling.cycle_count_model(rows)
+
+
+def weather_effect_by_road_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.weather_effect_by_road_category(_wh(spark, raw_dir))
+
+
+def weather_match_rate_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    counts = count_rows(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")), carry=("_position",))
+    return quality.weather_match_rate_by_month(counts, known_weather_intervals(spark, raw_dir))

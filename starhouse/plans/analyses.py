@@ -390,3 +390,25 @@ def publish_analysis_views(wh) -> DataFrame:
         for v in ("analiza1", "analiza2")
     ]
     return parts[0].unionByName(parts[1])
+
+
+def weather_effect_by_road_category(wh) -> DataFrame:
+    """The weather ratio of ratios per road type and category, all dates pooled:
+    whether bad weather moves two-wheelers off some kinds of road more than others."""
+    facts = wh.table("facts").select("road_category_id", "weather_id", "vehicle_type_id", "count")
+    vehicles = _vehicles(wh, "vehicle_type_category").where(F.col("vehicle_type_category").isin(*CATEGORY_PAIR))
+    mix = (
+        facts.join(vehicles, "vehicle_type_id")
+        .join(wh.table("w_weather").select("weather_id", "weather_category"), "weather_id")
+        .join(wh.table("w_road_category"), "road_category_id")
+    )
+    sums = ratio_of_ratios(
+        mix.withColumn("_k", F.struct("road_type", "road_category")),
+        ["_k"],
+        "weather_category",
+        WEATHER_PAIR,
+        "vehicle_type_category",
+        CATEGORY_PAIR,
+        "count",
+    )
+    return sums.select(F.col("_k.road_type").alias("road_type"), F.col("_k.road_category").alias("road_category"), "ratio")

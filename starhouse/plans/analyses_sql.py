@@ -268,3 +268,24 @@ HEAVY_ROADS_SQL = warehouse_query(
 SELECT road_name, CAST(s AS BIGINT) AS estimated_count FROM r WHERE s >= 0.01 * (SELECT sum(s) FROM r)
 """
 )
+
+WEATHER_EFFECT_BY_ROAD_CATEGORY_SQL = warehouse_query(
+    """
+, s AS (
+    SELECT rc.road_type, rc.road_category, w.weather_category, v.vehicle_type_category, sum(f.count) AS s
+    FROM facts f JOIN w_weather w USING (weather_id) JOIN w_vehicle_type v USING (vehicle_type_id)
+         JOIN w_road_category rc USING (road_category_id)
+    WHERE v.vehicle_type_category IN ('L', 'M')
+    GROUP BY 1, 2, 3, 4
+)
+SELECT ul.road_type, ul.road_category, (CAST(ul.s AS DOUBLE) / um.s) / (CAST(fl.s AS DOUBLE) / fm.s) AS ratio
+FROM s ul
+JOIN s um ON um.road_type IS NOT DISTINCT FROM ul.road_type AND um.road_category IS NOT DISTINCT FROM ul.road_category
+     AND um.weather_category = 'unfavorable' AND um.vehicle_type_category = 'M'
+JOIN s fl ON fl.road_type IS NOT DISTINCT FROM ul.road_type AND fl.road_category IS NOT DISTINCT FROM ul.road_category
+     AND fl.weather_category = 'favorable' AND fl.vehicle_type_category = 'L'
+JOIN s fm ON fm.road_type IS NOT DISTINCT FROM ul.road_type AND fm.road_category IS NOT DISTINCT FROM ul.road_category
+     AND fm.weather_category = 'favorable' AND fm.vehicle_type_category = 'M'
+WHERE ul.weather_category = 'unfavorable' AND ul.vehicle_type_category = 'L'
+"""
+)

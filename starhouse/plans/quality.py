@@ -238,3 +238,35 @@ def late_count_report(counts: DataFrame, chunk_rows: int = 1_000_000) -> DataFra
         F.floor((newest - F.col("_day")) / F.lit(86400)).cast("int").alias("days_late")
     )
     return late.where(F.col("days_late") > 0).groupBy("days_late").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def weather_match_rate_by_month(counts: DataFrame, known_intervals: DataFrame) -> DataFrame:
+    """Per calendar year and month of the counts: count rows with an authority and
+    time, how many find a known weather interval, and the matched share. Shows when
+    the weather record is too sparse for the weather analyses.
+
+    ``counts`` (as read by ``count_rows``) must carry ``_position``."""
+    points = counts.where(F.col(AUTHORITY).isNotNull() & F.col("unix_timestamp").isNotNull()).select(
+        "_position", AUTHORITY, "unix_timestamp", "count_date"
+    )
+    matched = (
+        interval_join(
+            points.select("_position", AUTHORITY, "unix_timestamp"),
+            known_intervals.select(AUTHORITY, "valid_from", "valid_to"),
+            key=AUTHORITY,
+            time="unix_timestamp",
+            low="valid_from",
+            high="valid_to",
+        )
+        .select("_position")
+        .distinct()
+        .withColumn("_matched", F.lit(True))
+    )
+    day = F.to_date(F.col("count_date"))
+    flagged = points.join(matched, "_position", "left").select(
+        F.year(day).alias("year"), F.month(day).alias("month"), "_matched"
+    )
+    out = flagged.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("count_rows"), F.count("_matched").alias("matched_rows")
+    )
+    return out.withColumn("match_rate", F.col("matched_rows") / F.col("count_rows"))

@@ -152,3 +152,21 @@ SELECT CAST(days_late AS INT) AS days_late, count(*) AS rows FROM (
 ) WHERE count_date IS NOT NULL AND days_late > 0
 GROUP BY 1
 """
+
+WEATHER_MATCH_RATE_BY_MONTH_SQL = warehouse_query(
+    """
+, pts AS (
+    SELECT row_number() OVER () AS pos, local_authority_ons_code, unix_timestamp, count_date FROM counts
+    WHERE local_authority_ons_code IS NOT NULL AND unix_timestamp IS NOT NULL
+),
+hit AS (
+    SELECT DISTINCT p.pos FROM pts p JOIN known_intervals k
+      ON k.local_authority_ons_code = p.local_authority_ons_code
+     AND p.unix_timestamp BETWEEN k.valid_from AND k.valid_to
+)
+SELECT CAST(year(count_date) AS INT) AS year, CAST(month(count_date) AS INT) AS month, count(*) AS count_rows,
+       count(*) FILTER (WHERE pos IN (SELECT pos FROM hit)) AS matched_rows,
+       CAST(count(*) FILTER (WHERE pos IN (SELECT pos FROM hit)) AS DOUBLE) / count(*) AS match_rate
+FROM pts GROUP BY 1, 2
+"""
+)

@@ -56,6 +56,8 @@ CASES = {
     "tied_weather_observations": (jobs.tied_weather_observations, Q.TIED_WEATHER_OBSERVATIONS_SQL),
     "location_conflicts": (jobs.location_conflicts, Q.LOCATION_CONFLICTS_SQL),
     "weather_condition_holes": (jobs.weather_condition_holes, Q.WEATHER_CONDITION_HOLES_SQL),
+    "weather_effect_by_road_category": (jobs.weather_effect_by_road_category, A.WEATHER_EFFECT_BY_ROAD_CATEGORY_SQL),
+    "weather_match_rate_by_month": (jobs.weather_match_rate_by_month, Q.WEATHER_MATCH_RATE_BY_MONTH_SQL),
 }
 
 
