@@ -20,6 +20,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Fact writes fan out to one folder per vehicle type; keeping that many files
     # open per task avoids sorting each task's rows by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Streaming state (distinct rows, running totals) grows with the data; RocksDB
+    # keeps it on local disk per partition instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -37,6 +37,7 @@ from starhouse.plans.quality import positive_sum
 from starhouse.plans.warehouse import known_intervals_of
 from starhouse.plans.weather import parse_weather_log, weather_dimension
 from starhouse.schemas import AUTHORITY, RAW_COUNT_COLUMNS, TABLE_SCHEMAS, VEHICLE_COLUMNS
+from starhouse.session import scratch_path
 from starhouse.sources.shards import count_rows, typed_raw_counts
 from starhouse.sources.warehouse import LOAD_BATCH, StoredWarehouse
 
@@ -64,24 +65,49 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool) -> Streaming
 
 
 def start_fact_stream(
-    counts_stream: DataFrame, weather_log: DataFrame, wh: StoredWarehouse, checkpoint: str, available_now: bool = False
+    counts_stream: DataFrame,
+    weather_log: DataFrame,
+    wh: StoredWarehouse,
+    checkpoint: str,
+    available_now: bool = False,
+    bucket_seconds: int = DAY_SECONDS,
 ) -> StreamingQuery:
     """Appends the facts of each micro-batch of raw count rows to ``wh``.
 
     The weather log and the dimensions are reference data, complete before the
-    stream starts; the known weather intervals are computed once and kept in the
-    shared checkpoint folder. Each micro-batch's facts form the load partition
+    stream starts. The known weather intervals are computed once and stored in the
+    shared checkpoint folder by storage block (``BLOCK_BUCKETS`` consecutive time
+    buckets; an interval is stored in every block it reaches). A micro-batch reads
+    only the blocks its counts fall in, so its cost follows the batch, not the
+    whole weather record. Each micro-batch's facts form the load partition
     ``stream-<batch id>``."""
-    known = materialize(known_intervals_of(weather_log, wh.table("w_weather")))
+    spark = counts_stream.sparkSession
+    known_dir = scratch_path(spark, "starhouse-stream-intervals")
+    known = known_intervals_of(weather_log, wh.table("w_weather"), bucket_seconds).where(
+        F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull() & (F.col("valid_from") <= F.col("valid_to"))
+    )
+    first = F.floor(F.floor(F.col("valid_from") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
+    last = F.floor(F.floor(F.col("valid_to") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
+    known.withColumn(BLOCK, F.explode(F.sequence(first.cast("bigint"), last.cast("bigint")))).write.partitionBy(
+        BLOCK
+    ).parquet(known_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        counts = count_rows(batch)
+        block = F.floor(F.floor(F.col("unix_timestamp") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
+        # The blocks one micro-batch reaches: bounded by the time it spans.
+        blocks = [r[0] for r in counts.select(block.cast("bigint")).where(F.col("unix_timestamp").isNotNull()).distinct().collect()]
+        intervals = (
+            spark.read.parquet(known_dir).where(F.col(BLOCK).isin(blocks)).drop(BLOCK).dropDuplicates(["line_id"])
+        )
         facts = build_facts(
-            count_rows(batch),
-            known,
+            counts,
+            intervals,
             wh.table("w_date"),
             wh.table("w_road_category"),
             wh.table("w_road_name"),
             wh.table("w_vehicle_type"),
+            bucket_seconds,
         )
         wh.write_facts(facts, f"stream-{int(batch_id):012d}")
 
