@@ -88,17 +88,27 @@ def start_fact_stream(
     )
     first = F.floor(F.floor(F.col("valid_from") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
     last = F.floor(F.floor(F.col("valid_to") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
-    known.withColumn(BLOCK, F.explode(F.sequence(first.cast("bigint"), last.cast("bigint")))).write.partitionBy(
-        BLOCK
-    ).parquet(known_dir)
+    spans = known.withColumn("first_block", first.cast("bigint")).withColumn("last_block", last.cast("bigint"))
+    spans.withColumn(BLOCK, F.explode(F.sequence("first_block", "last_block"))).write.partitionBy(BLOCK).parquet(
+        known_dir
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         counts = count_rows(batch)
         block = F.floor(F.floor(F.col("unix_timestamp") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
         # The blocks one micro-batch reaches: bounded by the time it spans.
         blocks = [r[0] for r in counts.select(block.cast("bigint")).where(F.col("unix_timestamp").isNotNull()).distinct().collect()]
+        # An interval stored in several of these blocks is kept from the first of them
+        # it reaches, so it appears once without a shuffle.
+        reached = F.filter(
+            F.array(*[F.lit(b) for b in blocks] or [F.lit(None).cast("bigint")]),
+            lambda b: (b >= F.col("first_block")) & (b <= F.col("last_block")),
+        )
         intervals = (
-            spark.read.parquet(known_dir).where(F.col(BLOCK).isin(blocks)).drop(BLOCK).dropDuplicates(["line_id"])
+            spark.read.parquet(known_dir)
+            .where(F.col(BLOCK).isin(blocks))
+            .where(F.col(BLOCK) == F.array_min(reached))
+            .drop(BLOCK, "first_block", "last_block")
         )
         facts = build_facts(
             counts,
