@@ -15,8 +15,9 @@ from starhouse.operators.reshape import unpivot_positive
 from starhouse.plans.analyses import CATEGORY_PAIR, WEATHER_PAIR, weather_mix
 from starhouse.schemas import AUTHORITY, RAW_AUTHORITY_COLUMN, VEHICLE_COLUMNS
 
-# Relative standard deviation of the distinct-count sketches (about 1% error).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches (about 0.5% error;
+# 64 KB per group, and the groups are regions or authorities).
+DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
