@@ -377,3 +377,7 @@ def weather_effect_by_road_category(spark: SparkSession, raw_dir: str) -> DataFr
 def weather_match_rate_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     counts = count_rows(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")), carry=("_position",))
     return quality.weather_match_rate_by_month(counts, known_weather_intervals(spark, raw_dir))
+
+
+def count_point_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.count_point_coverage(read_count_shards(spark, raw_dir))

@@ -270,3 +270,21 @@ def weather_match_rate_by_month(counts: DataFrame, known_intervals: DataFrame) -
         F.count(F.lit(1)).alias("count_rows"), F.count("_matched").alias("matched_rows")
     )
     return out.withColumn("match_rate", F.col("matched_rows") / F.col("count_rows"))
+
+
+def count_point_coverage(counts: DataFrame) -> DataFrame:
+    """Per count point and calendar year: counted days, the distinct hours counted,
+    the hours expected (each counted day from its first to its last counted hour)
+    and their ratio, to judge how complete a site's record is before it enters
+    yearly means. Rows without a date or with an hour outside 0..23 are left out.
+    Two partial aggregations: per point and day, then per point and year."""
+    rows = counts.where(F.col("count_date").isNotNull() & F.col("hour").between(0, 23))
+    days = rows.groupBy("count_point_id", "count_date").agg(
+        F.count_distinct("hour").alias("_hours"), F.min("hour").alias("_first"), F.max("hour").alias("_last")
+    )
+    per_year = days.groupBy("count_point_id", F.year(F.to_date("count_date")).alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("_hours").cast("bigint").alias("counted_hours"),
+        F.sum(F.col("_last") - F.col("_first") + 1).cast("bigint").alias("expected_hours"),
+    )
+    return per_year.withColumn("coverage", F.col("counted_hours") / F.col("expected_hours"))

@@ -170,3 +170,14 @@ SELECT CAST(year(count_date) AS INT) AS year, CAST(month(count_date) AS INT) AS
 FROM pts GROUP BY 1, 2
 """
 )
+
+COUNT_POINT_COVERAGE_SQL = """
+WITH d AS (
+    SELECT count_point_id, count_date, count(DISTINCT hour) AS h, min(hour) AS f, max(hour) AS l
+    FROM traffic_counts WHERE count_date IS NOT NULL AND hour BETWEEN 0 AND 23
+    GROUP BY 1, 2
+)
+SELECT count_point_id, CAST(year(count_date) AS INT) AS year, count(*) AS days, CAST(sum(h) AS BIGINT) AS counted_hours,
+       CAST(sum(l - f + 1) AS BIGINT) AS expected_hours, CAST(sum(h) AS DOUBLE) / sum(l - f + 1) AS coverage
+FROM d GROUP BY 1, 2
+"""

@@ -58,6 +58,7 @@ CASES = {
     "weather_condition_holes": (jobs.weather_condition_holes, Q.WEATHER_CONDITION_HOLES_SQL),
     "weather_effect_by_road_category": (jobs.weather_effect_by_road_category, A.WEATHER_EFFECT_BY_ROAD_CATEGORY_SQL),
     "weather_match_rate_by_month": (jobs.weather_match_rate_by_month, Q.WEATHER_MATCH_RATE_BY_MONTH_SQL),
+    "count_point_coverage": (jobs.count_point_coverage, Q.COUNT_POINT_COVERAGE_SQL),
 }
 
 
