@@ -21,6 +21,12 @@ def stored_position(df: DataFrame) -> DataFrame:
     return df.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_position"))
 
 
+def compact_identity(position: str = "_position"):
+    """A small join key for a stored row: a 64-bit hash of its file's path and its
+    row index (the path text itself is not carried through shuffles)."""
+    return F.struct(F.xxhash64(F.col(f"{position}.file_path")).alias("file"), F.col(f"{position}.row_index").alias("row"))
+
+
 def positive_sum(cols: list[str]):
     """Sum over ``cols`` of the values greater than 0 (nulls count as nothing)."""
     parts = [F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(0)).cast("bigint") for c in cols]
@@ -143,7 +149,7 @@ def unmatched_counts_by_authority(counts: DataFrame, known_intervals: DataFrame)
 
     ``counts`` (as read by ``count_rows``) must carry ``_position``."""
     points = counts.where(F.col(AUTHORITY).isNotNull() & F.col("unix_timestamp").isNotNull()).select(
-        "_position", AUTHORITY, "unix_timestamp"
+        compact_identity().alias("_position"), AUTHORITY, "unix_timestamp"
     )
     matched = (
         interval_join(
@@ -247,7 +253,7 @@ def weather_match_rate_by_month(counts: DataFrame, known_intervals: DataFrame) -
 
     ``counts`` (as read by ``count_rows``) must carry ``_position``."""
     points = counts.where(F.col(AUTHORITY).isNotNull() & F.col("unix_timestamp").isNotNull()).select(
-        "_position", AUTHORITY, "unix_timestamp", "count_date"
+        compact_identity().alias("_position"), AUTHORITY, "unix_timestamp", "count_date"
     )
     matched = (
         interval_join(
