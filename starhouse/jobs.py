@@ -381,3 +381,7 @@ def weather_match_rate_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def count_point_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.count_point_coverage(read_count_shards(spark, raw_dir))
+
+
+def weather_effect_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.weather_effect_by_year(_wh(spark, raw_dir))

@@ -412,3 +412,19 @@ def weather_effect_by_road_category(wh) -> DataFrame:
         "count",
     )
     return sums.select(F.col("_k.road_type").alias("road_type"), F.col("_k.road_category").alias("road_category"), "ratio")
+
+
+def weather_effect_by_year(wh) -> DataFrame:
+    """The monthly weather ratio of ratios per calendar year: whether the weather
+    effect is stable over time or carried by a few years. Sorted by year and month."""
+    facts = wh.table("facts").select("date_id", "weather_id", "vehicle_type_id", "count")
+    vehicles = _vehicles(wh, "vehicle_type_category").where(F.col("vehicle_type_category").isin(*CATEGORY_PAIR))
+    mix = (
+        facts.join(vehicles, "vehicle_type_id")
+        .join(wh.table("w_weather").select("weather_id", "weather_category"), "weather_id")
+        .join(wh.table("w_date").select("date_id", "year", "month"), "date_id")
+    )
+    out = ratio_of_ratios(
+        mix, ["year", "month"], "weather_category", WEATHER_PAIR, "vehicle_type_category", CATEGORY_PAIR, "count"
+    )
+    return out.orderBy("year", "month")

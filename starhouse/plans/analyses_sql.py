@@ -289,3 +289,23 @@ JOIN s fm ON fm.road_type IS NOT DISTINCT FROM ul.road_type AND fm.road_category
 WHERE ul.weather_category = 'unfavorable' AND ul.vehicle_type_category = 'L'
 """
 )
+
+WEATHER_EFFECT_BY_YEAR_SQL = warehouse_query(
+    """
+, s AS (
+    SELECT d.year, d.month, w.weather_category, v.vehicle_type_category, sum(f.count) AS s
+    FROM facts f JOIN w_weather w USING (weather_id) JOIN w_vehicle_type v USING (vehicle_type_id)
+         JOIN w_date d USING (date_id)
+    WHERE v.vehicle_type_category IN ('L', 'M')
+    GROUP BY 1, 2, 3, 4
+)
+SELECT CAST(ul.year AS INT) AS year, CAST(ul.month AS INT) AS month,
+       (CAST(ul.s AS DOUBLE) / um.s) / (CAST(fl.s AS DOUBLE) / fm.s) AS ratio
+FROM s ul
+JOIN s um ON um.year = ul.year AND um.month = ul.month AND um.weather_category = 'unfavorable' AND um.vehicle_type_category = 'M'
+JOIN s fl ON fl.year = ul.year AND fl.month = ul.month AND fl.weather_category = 'favorable' AND fl.vehicle_type_category = 'L'
+JOIN s fm ON fm.year = ul.year AND fm.month = ul.month AND fm.weather_category = 'favorable' AND fm.vehicle_type_category = 'M'
+WHERE ul.weather_category = 'unfavorable' AND ul.vehicle_type_category = 'L'
+ORDER BY 1, 2
+"""
+)

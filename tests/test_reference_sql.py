@@ -59,6 +59,7 @@ CASES = {
     "weather_effect_by_road_category": (jobs.weather_effect_by_road_category, A.WEATHER_EFFECT_BY_ROAD_CATEGORY_SQL),
     "weather_match_rate_by_month": (jobs.weather_match_rate_by_month, Q.WEATHER_MATCH_RATE_BY_MONTH_SQL),
     "count_point_coverage": (jobs.count_point_coverage, Q.COUNT_POINT_COVERAGE_SQL),
+    "weather_effect_by_year": (jobs.weather_effect_by_year, A.WEATHER_EFFECT_BY_YEAR_SQL),
 }
 
 
