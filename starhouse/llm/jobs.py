@@ -2,13 +2,45 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import simhash
+from starhouse.llm import bpe, decontaminate, simhash
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint (16 hexadecimal digits) and group of every document."""
     found = simhash.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, max_bits=3)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark words and items found in every document."""
+    found = decontaminate.contamination(
+        spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    )
+    items = F.array_join(F.array_sort("items"), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), "contaminated",
+    )
+
+
+@F.arrow_udf("string")
+def token_digest(tokens: pa.Array) -> pa.Array:
+    """SHA-256 of token numbers as little-endian 32-bit integers."""
+    values = tokens.values.to_numpy().astype("<u4")
+    ends = tokens.offsets.to_pylist()
+    return pa.array([hashlib.sha256(values[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of the tokens of every document, and digest of the decoded text."""
+    coded = bpe.encode_decode(spark.read.parquet(f"{data_dir}/documents.parquet"), bpe.tokenizer_path())
+    return coded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        token_digest("tokens").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
