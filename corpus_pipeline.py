@@ -1 +1,60 @@
-"""Corpus preparation: filters and rewrites documents in stages, each stored before the next."""
+"""Corpus preparation: from raw documents to tokens for training.
+
+Every stage takes (spark, docs, sf_dir), works on all documents its predecessor kept and
+returns documents again; the last returns their tokens. ``run`` stores each stage's
+result in the cluster's shared folder before the next one starts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starhouse.llm import bpe, decontaminate, jobs, pseudonyms, quality, simhash
+from starhouse.llm.common import stored
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.scored(docs, model).where(F.col("quality_score") >= quality.THRESHOLD).drop("quality_score")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the least id of every near-duplicate group."""
+    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are not contaminated by the benchmark."""
+    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with pseudonyms in place of personal data."""
+    hidden = pseudonyms.with_pseudonyms(docs, pseudonyms.session_key(spark))
+    return hidden.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """(doc_id, tokens, n_tokens) of all documents."""
+    coded = bpe.encode_decode(docs, bpe.tokenizer_path())
+    return coded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"))
+
+
+STAGES = [
+    ("quality classifier", keep_good_quality),
+    ("SimHash near-dedup", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_text),
+    ("personal data", hide_personal_data),
+    ("BPE encoding and decoding", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stored(stage(spark, docs, sf_dir), f"stage{number}")
+    return docs

@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, decontaminate, simhash
+from starhouse.llm import bpe, decontaminate, pseudonyms, quality, simhash
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,29 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         token_digest("tokens").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced by format-preserving pseudonyms."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return pseudonyms.with_pseudonyms(docs, pseudonyms.session_key(spark))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels are kept for measuring: never learned from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.AttentionModel | None:
+    learned = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(docs, learned)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough to keep."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    model = quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.scored(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
