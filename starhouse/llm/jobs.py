@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, decontaminate, pseudonyms, quality, simhash
+from starhouse.llm import bpe, decontaminate, pseudonyms, quality, secrets, simhash
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def written_spans(spans: Column) -> Column:
+    parts = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(spans, parts), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of secrets of each kind in every document, and their places."""
+    found = secrets.secret_spans(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written_spans(base), 256).alias("base_sha256"),
+        written_spans(F.col("spans")).alias("spans"), count("novel"),
+    )
