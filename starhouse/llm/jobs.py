@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, decontaminate, pseudonyms, quality, secrets, simhash
+from starhouse.llm import bpe, decontaminate, pseudonyms, quality, secrets, sharding, simhash
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written_spans(base), 256).alias("base_sha256"),
         written_spans(F.col("spans")).alias("spans"), count("novel"),
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document in 40 shards of even row counts."""
+    placed = sharding.balanced_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
