@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 from starhouse.llm.common import pieces
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
+PIECE_BYTES = 1 << 20
 CACHED_LENGTH = 64
 NEVER = np.int64(1) << np.int64(40)
 
@@ -72,7 +72,7 @@ class BytePairCodec:
         self.byte_token = np.array([self.token[bytes([b])] for b in range(256)])
         names = [regex.escape(t) for t in sorted(self.special, key=len, reverse=True)]
         self.specials = regex.compile("(" + "|".join(names) + ")") if names else None
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}  # tokens of words as 32-bit numbers
 
     def look_up(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token pair in the merge table and its rank, ``NEVER`` if none."""
@@ -144,7 +144,8 @@ class BytePairCodec:
         ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
         return [tokens[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Tokens of each word as little-endian 32-bit numbers."""
         spelled = [w.encode() for w in words]
         guess = [self.greedy(w) for w in spelled]
         sizes = np.array([len(g) for g in guess])
@@ -155,7 +156,7 @@ class BytePairCodec:
         failed = failed.tolist()
         for i, tokens in zip(failed, self.exact([spelled[i] for i in failed]) if failed else []):
             guess[i] = tokens
-        return [tuple(g) for g in guess]
+        return [np.array(g, "<u4").tobytes() for g in guess]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token numbers of each text. The strings of special tokens become those tokens."""
@@ -170,15 +171,15 @@ class BytePairCodec:
         if len(cache) > CACHE_WORDS:
             cache.clear()
         if not cache:
-            cache.update({t: (i,) for t, i in self.special.items()})
+            cache.update({t: i.to_bytes(4, "little") for t, i in self.special.items()})
         new = list({w for words in split for w in words if w not in cache})
         known = dict(zip(new, self.encode_words(new))) if new else {}
         cache.update({w: t for w, t in known.items() if len(w) <= CACHED_LENGTH})
         long = {w: t for w, t in known.items() if len(w) > CACHED_LENGTH}
         out = []
         for words in split:
-            found = [cache[w] if w in cache else long[w] for w in words] if long else [cache[w] for w in words]
-            out.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            found = [cache[w] if w in cache else long[w] for w in words] if long else map(cache.__getitem__, words)
+            out.append(np.frombuffer(b"".join(found), "<u4"))
         return out
 
     def decode(self, tokens: np.ndarray) -> str:
@@ -207,7 +208,7 @@ def encode_decode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(path)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE_BYTES):
             found = coder.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = np.concatenate(found).astype(np.int32) if found else np.zeros(0, np.int32)
