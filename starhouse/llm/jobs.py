@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, decontaminate, neighbours, pseudonyms, quality, secrets, sharding, simhash
+from starhouse.llm import bpe, decontaminate, neighbours, pages, pseudonyms, quality, secrets, sharding, simhash
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors, neighbours=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    raw = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return pages.extracted(raw, pages.fit(raw)).withColumn("n_chars", F.length("text").cast("long"))
