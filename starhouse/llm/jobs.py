@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, decontaminate, neighbours, pages, pseudonyms, quality, secrets, sharding, simhash
+from starhouse.llm import bpe, decontaminate, neighbours, pages, pseudonyms, quality, repeats, secrets, sharding, simhash
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     raw = spark.read.parquet(f"{data_dir}/pages.parquet")
     return pages.extracted(raw, pages.fit(raw)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    left = repeats.without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
