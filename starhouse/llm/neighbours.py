@@ -29,11 +29,16 @@ def directions(size: int, seed: int = 11) -> np.ndarray:
     return np.random.default_rng(seed).normal(size=(size + 1, DIRECTIONS))
 
 
-def projections(vectors: np.ndarray, longest: float, data: bool) -> np.ndarray:
-    """Vectors are scaled to length one at most, and data vectors get one more component
-    that brings them to length one: the largest inner product is then the least distance."""
-    scaled = vectors / longest
-    rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1))) if data else np.zeros(len(scaled))
+def projections(vectors: np.ndarray, longest: float | None) -> np.ndarray:
+    """Data vectors are scaled by the ``longest`` and get one more component that brings
+    them to length one; queries (``longest`` is None) are scaled to length one. The largest
+    inner product is then the least distance."""
+    if longest is None:
+        scaled = vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+        rest = np.zeros(len(scaled))
+    else:
+        scaled = vectors / longest
+        rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
     return np.column_stack([scaled, rest]) @ directions(vectors.shape[1])
 
 
@@ -41,7 +46,7 @@ class SortedProjections:
     """The sorted projections of a block of vectors, one array per direction."""
 
     def __init__(self, vectors: np.ndarray, longest: float):
-        found = projections(vectors, longest, data=True)
+        found = projections(vectors, longest)
         order = np.argsort(found, axis=0)
         self.values = np.take_along_axis(found, order, axis=0)
         self.place = np.empty(found.shape[::-1], np.uint16)  # of each vector in each array
@@ -83,7 +88,7 @@ def nearest_in_block(queries: pa.Table, data: pa.Table, neighbours: int, longest
         ids, vectors = data["vec_id"].to_numpy(), matrix(data["vector"])
         asked, points = queries["vec_id"].to_numpy(), matrix(queries["vector"])
         index = SortedProjections(vectors, longest)
-        centres = projections(points, longest, data=False)
+        centres = projections(points, None)
         least = min(len(ids), max(neighbours + 1, math.ceil(VERIFIED * len(ids))))
         for at in range(0, len(asked), BATCH):
             chosen = index.candidates(centres[at : at + BATCH], least)
@@ -118,7 +123,6 @@ def nearest(queries: DataFrame, data: DataFrame, neighbours: int = 20) -> DataFr
     queries = stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = data.agg(F.count("*"), F.max(length)).first()
-    longest = max(longest or 1.0, queries.agg(F.max(length)).first()[0] or 1.0)
     data_blocks, query_blocks = max(1, -(-count // VECTOR_BLOCK)), max(1, -(-queries.count() // QUERY_BLOCK))
     own = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -127,7 +131,7 @@ def nearest(queries: DataFrame, data: DataFrame, neighbours: int = 20) -> DataFr
     pair = ["query_block", "data_block"]
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return nearest_in_block(asked, block, neighbours, longest)
+        return nearest_in_block(asked, block, neighbours, longest or 1.0)
 
     found = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
