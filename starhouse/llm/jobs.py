@@ -7,6 +7,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starhouse.llm import bpe, decontaminate, neighbours, pages, pseudonyms, quality, repeats, secrets, sharding, simhash
 
@@ -29,7 +30,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def token_digest(tokens: pa.Array) -> pa.Array:
     """SHA-256 of token numbers as little-endian 32-bit integers."""
     values = tokens.values.to_numpy().astype("<u4")

@@ -26,7 +26,8 @@ PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
-HIDDEN = frozenset("script style noscript template textarea title iframe svg head select option button".split())
+#: Elements whose own text is never part of an article; blocks inside a form may be.
+HIDDEN = RAW | frozenset("head select option button form label legend fieldset".split())
 BLOCK = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -185,7 +186,7 @@ def best_cut(features: np.ndarray, slope: np.ndarray, weight: np.ndarray) -> tup
     return choice
 
 
-def boost(features: np.ndarray, label: np.ndarray, trees: int = 30, rate: float = 0.3) -> list[Stump]:
+def boost(features: np.ndarray, label: np.ndarray, trees: int = 60, rate: float = 0.3) -> list[Stump]:
     """Gradient-boosted trees for the log-odds of ``label``."""
     model, score = [], np.zeros(len(label))
     for _ in range(trees):
@@ -258,6 +259,8 @@ def training_page(paragraphs: list[str], rng: np.random.Generator) -> str:
     """A layout around known text. Main parts carry the attribute ``main``."""
     pick = lambda options: options[int(rng.integers(len(options)))]
 
+    some = lambda text: text[: int(rng.integers(5, 90))] if rng.random() < 0.3 else text  # short lines occur anywhere
+
     def block(opening: str, inner: str, main: bool) -> str:
         return f"<{opening}{' main' if main else ''}>{inner}</{opening.split()[0]}>"
 
@@ -266,7 +269,7 @@ def training_page(paragraphs: list[str], rng: np.random.Generator) -> str:
         if kind == 0:
             inner = "<ul>" + "".join(f"<li><a href=x>{t[:20]}</a></li>" for t in texts * 2) + "</ul>"
         elif kind == 1:
-            inner = texts[0][:80]
+            inner = some(texts[0])
         else:
             inner = "".join(f"<p>{t if kind == 2 else t[:60]}</p>" for t in texts)
         return block(pick(OTHERS), inner, False)
@@ -274,7 +277,7 @@ def training_page(paragraphs: list[str], rng: np.random.Generator) -> str:
     inner = [block("h1", pick(paragraphs)[:60], True)] if rng.random() < 0.8 else []
     for _ in range(int(rng.integers(1, 12))):
         tag = pick(("p", "p", "p", "p", "p", "p", "h2", "blockquote", "div", "pre"))
-        text = pick(paragraphs)
+        text = some(pick(paragraphs))
         inner.append(block(tag, block("b", text, True) if rng.random() < 0.1 else text, True))
         if rng.random() < 0.08:
             inner.append(other())
