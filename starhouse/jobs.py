@@ -314,10 +314,8 @@ def sampled_weather_effect_by_month(spark: SparkSession, raw_dir: str) -> DataFr
 def export_warehouse_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports the session's warehouse as nine headed CSV outputs (facts by shard)."""
     wh = _wh(spark, raw_dir)
-    raw = load_raw(spark, raw_dir)
     out_dir = out_dir or scratch_path(spark, "starhouse-export")
-    with_shard = warehouse.facts_of(raw.counts, raw.weather_log, wh, carry=("shard",))
-    return exports.export_warehouse(wh, with_shard, out_dir, scratch_path(spark, "starhouse-export-staging"))
+    return exports.export_warehouse(wh, out_dir, scratch_path(spark, "starhouse-export-staging"))
 
 
 def restore_warehouse_from_exports(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.time import epoch_seconds
+from starhouse.functions.time import epoch_seconds, utc_date
 from starhouse.operators.intervals import interval_join
 from starhouse.schemas import AUTHORITY, RAW_AUTHORITY_COLUMN, RAW_COUNT_COLUMNS, VEHICLE_COLUMNS
 
@@ -268,7 +268,7 @@ def weather_match_rate_by_month(counts: DataFrame, known_intervals: DataFrame) -
         .distinct()
         .withColumn("_matched", F.lit(True))
     )
-    day = F.to_date(F.col("count_date"))
+    day = utc_date(F.unix_seconds("count_date"))
     flagged = points.join(matched, "_position", "left").select(
         F.year(day).alias("year"), F.month(day).alias("month"), "_matched"
     )
@@ -288,7 +288,7 @@ def count_point_coverage(counts: DataFrame) -> DataFrame:
     days = rows.groupBy("count_point_id", "count_date").agg(
         F.count_distinct("hour").alias("_hours"), F.min("hour").alias("_first"), F.max("hour").alias("_last")
     )
-    per_year = days.groupBy("count_point_id", F.year(F.to_date("count_date")).alias("year")).agg(
+    per_year = days.groupBy("count_point_id", F.year(utc_date(F.unix_seconds("count_date"))).alias("year")).agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("_hours").cast("bigint").alias("counted_hours"),
         F.sum(F.col("_last") - F.col("_first") + 1).cast("bigint").alias("expected_hours"),

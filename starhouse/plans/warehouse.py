@@ -9,7 +9,7 @@ small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators.intervals import DAY_SECONDS
@@ -31,7 +31,7 @@ from starhouse.schemas import DIMENSION_IDS, WAREHOUSE_TABLES
 from starhouse.session import scratch_path
 from starhouse.sources.raw import RawInputs, load_raw
 from starhouse.sources.shards import count_rows
-from starhouse.sources.warehouse import FrameWarehouse, StoredWarehouse, build_token
+from starhouse.sources.warehouse import SOURCE_COLUMNS, FrameWarehouse, StoredWarehouse, build_token
 
 
 class DuplicateIdError(RuntimeError):
@@ -57,12 +57,18 @@ def known_intervals_of(log: DataFrame, w_weather: DataFrame, bucket_seconds: int
     return known_weather_intervals(intervals, w_weather)
 
 
+def count_key() -> Column:
+    """Identifies the count point, date and hour of a count row."""
+    return F.xxhash64("count_point_id", "count_date", "hour")
+
+
 def facts_of(
     counts_raw: DataFrame, log: DataFrame, dims, bucket_seconds: int = DAY_SECONDS, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Facts of raw counts against the dimensions of ``dims`` (anything with ``table``)."""
+    """Facts of raw counts against the dimensions of ``dims`` (anything with ``table``).
+    ``carry`` names count columns to add, ``count_key`` among them."""
     return build_facts(
-        count_rows(counts_raw),
+        count_rows(counts_raw).withColumn("count_key", count_key()),
         known_intervals_of(log, dims.table("w_weather"), bucket_seconds),
         dims.table("w_date"),
         dims.table("w_road_category"),
@@ -118,11 +124,14 @@ def build_warehouse_from(
             continue
         if name == "facts":
             check_unique_ids(wh)
-            df = facts_of(raw.counts, raw.weather_log, wh, bucket_seconds)
+            df = facts_of(raw.counts, raw.weather_log, wh, bucket_seconds, SOURCE_COLUMNS)
         else:
             df = dims[name]
         wh.write(df, name)
         wh.mark("tables", name, run)
+        done.add(name)
+    if done.issuperset(WAREHOUSE_TABLES):
+        wh.end_run(run)
     return wh.row_counts()
 
 
@@ -141,7 +150,7 @@ def build_warehouse(
     fails if a surrogate id repeats. Every write replaces a table, so a rerun gives
     the same tables and never appends. A table becomes visible only when its write
     commits. With ``resume``, a run that follows a stopped run with the same
-    arguments keeps the tables that run completed and continues from the first
+    arguments keeps the tables that run completed (a finished run is never resumed) and continues from the first
     unfinished one; a table whose write was cut off is written again. Returns
     table_name, row_count for the seven tables."""
     token = build_token(raw_dir=raw_dir, root=root, database=database, bucket_seconds=bucket_seconds)

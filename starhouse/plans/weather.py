@@ -16,7 +16,6 @@ from starhouse.functions.text import split_item, trailing_pieces_dropped, trim_s
 from starhouse.functions.time import text_epoch
 from starhouse.operators.intervals import DAY_SECONDS, midpoint_bounds, neighbour_times
 from starhouse.schemas import AUTHORITY
-from starhouse.sources.raw import spread
 
 # Condition texts that mean "no observation" and never become dimension members.
 UNKNOWN_CONDITIONS = ["null", "Unknown"]
@@ -31,7 +30,6 @@ def parse_weather_log(log: DataFrame) -> DataFrame:
     pieces 6 and 8 the date and time, read as UTC; an unreadable time is null. The
     condition is the third ``:``-separated piece after trailing colons are removed,
     with outer spaces trimmed (tabs kept); null when the line has no such piece."""
-    log = spread(log)
     line = F.col("line")
     # Intermediate columns are computed once per line: the space pieces feed three
     # fields and Spark does not repeat a non-trivial expression when it inlines them.

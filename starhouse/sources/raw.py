@@ -25,17 +25,6 @@ class RawInputs:
         return replace(self, counts=counts)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's default parallelism when it
-    arrives in fewer partitions (a file with one large row group is read by one
-    task). Used before CPU-heavy parsing; inputs already split finely pass as
-    they are, so no shuffle is added at scale."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw Parquet table of ``raw_dir``."""
     return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")

@@ -29,6 +29,12 @@ from starhouse.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 LOAD_BATCH = "load_batch"
 FULL_LOAD = "full"
 
+# Where a stored fact comes from, hidden from readers too: a hash of the count point,
+# date and hour it was counted at (so a revision finds exactly its own facts), and the
+# shard that delivered it.
+SOURCE_FIELDS = [T.StructField("count_key", T.LongType()), T.StructField("shard", T.StringType())]
+SOURCE_COLUMNS = tuple(f.name for f in SOURCE_FIELDS)
+
 
 def _cast_to_table(df: DataFrame, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
@@ -63,8 +69,8 @@ class StoredWarehouse:
         return f"`{self.database}`.`{name}`"
 
     def table_with_loads(self, name: str = "facts") -> DataFrame:
-        """The facts with the ``load_batch`` that wrote each row."""
-        schema = T.StructType(TABLE_SCHEMAS["facts"].fields + [T.StructField(LOAD_BATCH, T.StringType())])
+        """The facts with their source columns and the ``load_batch`` that wrote each row."""
+        schema = T.StructType(TABLE_SCHEMAS["facts"].fields + SOURCE_FIELDS + [T.StructField(LOAD_BATCH, T.StringType())])
         return self.spark.read.schema(schema).option("basePath", self.path(name)).orc(self.path(name))
 
     def table(self, name: str) -> DataFrame:
@@ -98,7 +104,8 @@ class StoredWarehouse:
     def _register(self, name: str) -> None:
         """Catalog entries over the table's folder: a table for a dimension; for the
         facts a partitioned table of all loads and a view of the stored columns."""
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
+        fields = TABLE_SCHEMAS[name].fields + (SOURCE_FIELDS if name == "facts" else [])
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         if name != "facts":
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl}) USING ORC LOCATION '{self.path(name)}'")
             return
@@ -128,10 +135,14 @@ class StoredWarehouse:
         _cast_to_table(df, name).write.mode(mode).orc(self.path(name))
         self.refresh(name)
 
-    def write_facts(self, df: DataFrame, batch: str, replace_all: bool = False, refresh: bool = True) -> None:
-        """Writes facts as load ``batch``. ``replace_all`` replaces every load;
-        otherwise only the batch's own partition is replaced (idempotent reloads)."""
-        out = _cast_to_table(df, "facts").withColumn(LOAD_BATCH, F.lit(batch))
+    def write_facts(self, df: DataFrame, batch: str | None, replace_all: bool = False, refresh: bool = True) -> None:
+        """Writes facts as load ``batch``, or as the loads that their own ``load_batch``
+        names. ``replace_all`` replaces every load; otherwise only the partitions that
+        the rows belong to are replaced (idempotent reloads)."""
+        source = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_FIELDS]
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["facts"].fields]
+        load = F.col(LOAD_BATCH) if batch is None else F.lit(batch)
+        out = df.select(*typed, *source, load.alias(LOAD_BATCH))
         # Also by vehicle type: analyses that keep a few vehicle types (cycles alone,
         # two-wheelers and passenger vehicles) then read only those folders, pruned
         # at run time through the broadcast vehicle dimension.
@@ -186,9 +197,24 @@ class StoredWarehouse:
             rows = self.spark.read.schema("item string, token string").json(self._marker_dir("run")).collect()
         except AnalysisException:
             return None
-        runs = [r.token for r in rows if r.token and r.token.startswith(f"{token}:")]
+        runs = [r.token for r in rows if r.item == "run" and r.token and r.token.startswith(f"{token}:")]
         return runs[0] if runs else None
 
+    def end_run(self, run: str) -> None:
+        """Closes a finished run: it is never resumed, and names the build that the
+        tables now hold."""
+        self.spark.createDataFrame([("finished", run)], "item string, token string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(self._marker_dir("run"))
+
+    def build_id(self) -> str:
+        """The run that built the tables; loads recorded under another no longer count."""
+        try:
+            rows = self.spark.read.schema("item string, token string").json(self._marker_dir("run")).collect()
+        except AnalysisException:
+            return "unbuilt"
+        return next((r.token for r in rows if r.token), "unbuilt")
+
     def marked(self, kind: str, token: str | None = None) -> set[str]:
         """Items of ``kind`` completed (under ``token``, when given)."""
         try:

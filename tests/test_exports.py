@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starhouse import jobs
 from starhouse.plans import warehouse
 from starhouse.session import scratch_path
@@ -21,3 +23,20 @@ def test_export_then_restore_round_trip(spark):
     exports.restore_warehouse(restored, out).collect()
     for r in warehouse.compare_tables(wh, restored).collect():
         assert r.differing_rows == 0 and r.rows_first == r.rows_second, r
+
+
+def test_a_new_shard_is_exported_and_restored(spark):
+    raw_dir = data_dir("sf0.001")
+    wh = warehouse.warehouse_for(spark, raw_dir)
+    more = StoredWarehouse(spark, scratch_path(spark, "test-fourth-shard"))
+    more.create_tables()
+    for name in exports.DIMENSIONS:
+        more.write(wh.table(name), name)
+    more.write(wh.table_with_loads().withColumn("shard", F.when(F.col("count") % 2 == 0, F.lit("wales"))), "facts")
+    out = scratch_path(spark, "test-export-four")
+    files = {r.file_name for r in exports.export_warehouse(more, out, scratch_path(spark, "test-staging")).collect()}
+    assert files == set(exports.export_file_names()) | {"e_facts_wales.csv", "e_facts_unknown.csv"}
+    restored = StoredWarehouse(spark, scratch_path(spark, "test-restored-four"))
+    exports.restore_warehouse(restored, out).collect()
+    assert all(r.differing_rows == 0 for r in warehouse.compare_tables(more, restored).collect())
+    assert {r.shard for r in restored.table_with_loads().select("shard").distinct().collect()} == {"wales", None}

@@ -68,6 +68,54 @@ def test_revisions_merged_in_place(spark, raw_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_merging_revisions_twice_equals_merging_once(spark, tmp_path):
+    """Two hours of one site counted 100 cars each; the second hour is revised to 120."""
+    raw_dir = data_dir("sf0.001")
+    raw = load_raw(spark, raw_dir)
+    known = raw.counts.where("hour between 8 and 16 and cars_and_taxis > 0 and road_name is not null and road_category is not null")
+    row = known.join(warehouse_matches(spark, raw), ["count_point_id", "count_date", "hour"], "left_semi").orderBy("count_point_id", "count_date", "hour").first()
+    make = lambda hour, cars: row.asDict() | {"hour": hour, "cars_and_taxis": cars}
+    hour = row["hour"]
+    rows = [make(hour, 100), make(hour, 120)] + [make(hour + d, 100) for d in (1, -1)]
+    spark.createDataFrame([tuple(r[c] for c in raw.counts.columns) for r in rows], raw.counts.schema).coalesce(1).write.parquet(f"{tmp_path}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    wh = StoredWarehouse(spark, scratch_path(spark, "test-merge-twice"))
+    warehouse.build_warehouse_from(spark, raw.with_counts(counts), wh.root).collect()
+    want = warehouse.facts_of(latest_count_revisions(stored_position(counts)), raw.weather_log, wh)
+    for _ in range(2):
+        incremental.merge_count_revisions(wh, counts, raw.weather_log)
+        got = wh.table("facts")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert want.where("count = 120").count() > 0
+
+
+def warehouse_matches(spark, raw):
+    """Count rows whose own hour has known weather."""
+    from starhouse.plans.facts import match_counts_to_weather
+    from starhouse.sources.shards import count_rows
+
+    counts = count_rows(raw.counts)
+    known = warehouse.known_intervals_of(raw.weather_log, warehouse.dimension_frames(spark, raw)["w_weather"])
+    pairs = match_counts_to_weather(counts, known).select("count_point_id", "unix_timestamp").distinct()
+    matched = counts.join(pairs, ["count_point_id", "unix_timestamp"])
+    return matched.select("count_point_id", F.col("count_date").cast("timestamp_ntz").alias("count_date"), "hour")
+
+
+def test_default_rerun_takes_new_counts_and_a_rebuild_forgets_loaded_batches(spark, raw_dir, full):
+    raw = load_raw(spark, raw_dir)
+    early = F.col("count_date") < F.lit("2012-07-01").cast("timestamp_ntz")
+    first, second = raw.counts.where(early), raw.counts.where(~early | F.col("count_date").isNull())
+    wh = StoredWarehouse(spark, scratch_path(spark, "test-rebuild"))
+    warehouse.build_warehouse_from(spark, raw.with_counts(first), wh.root, token="t").collect()
+    assert incremental.append_count_batch(spark, wh, second, raw.weather_log, "b2")
+    warehouse.build_warehouse_from(spark, raw.with_counts(first), wh.root, token="t").collect()
+    assert incremental.append_count_batch(spark, wh, second, raw.weather_log, "b2")
+    _no_differences(full, wh)
+    warehouse.build_warehouse_from(spark, raw.with_counts(second), wh.root, token="t").collect()
+    warehouse.build_warehouse_from(spark, raw, wh.root, token="t").collect()
+    _no_differences(full, wh)
+
+
 def test_resumed_build_equals_uninterrupted(spark, raw_dir, full):
     root = scratch_path(spark, "test-resume")
     warehouse.build_warehouse(spark, raw_dir, root, tables=["w_date", "w_location"]).collect()
