@@ -241,6 +241,18 @@ def latest_count_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.latest_count_revisions(typed_raw_counts(positioned, carry=("_position",)))
 
 
+def average_daily_flow_by_site(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.average_daily_flow_by_site(latest_count_revisions(spark, raw_dir))
+
+
+def authority_weather_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.authority_weather_effect(_wh(spark, raw_dir))
+
+
+def cycling_change_due_to_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.cycling_change_due_to_weather(_wh(spark, raw_dir))
+
+
 def unmatched_counts_by_authority(spark: SparkSession, raw_dir: str) -> DataFrame:
     counts = count_rows(quality.stored_position(raw_table(spark, raw_dir, "traffic_counts")), carry=("_position",))
     return quality.unmatched_counts_by_authority(counts, known_weather_intervals(spark, raw_dir))

@@ -91,6 +91,64 @@ def weather_effect_by_region_month(wh) -> DataFrame:
     )
 
 
+def authority_weather_effect(wh) -> DataFrame:
+    """The weather ratio of ratios per authority, all dates pooled, with the number of
+    facts behind each of its four sums: where the effect comes from and how well it is
+    supported. Authorities lacking any of the four sums are absent."""
+    facts = wh.table("facts").select(AUTHORITY, "weather_id", "vehicle_type_id", "count")
+    mix = facts.join(_vehicles(wh, "vehicle_type_category"), "vehicle_type_id").join(
+        wh.table("w_weather").select("weather_id", "weather_category"), "weather_id"
+    )
+    cells = [(w, c) for w in reversed(WEATHER_PAIR) for c in CATEGORY_PAIR]
+    inside = lambda w, c: (F.col("weather_category") == w) & (F.col("vehicle_type_category") == c)
+    sums = mix.groupBy(AUTHORITY).agg(
+        *[F.sum(F.when(inside(w, c), F.col("count"))).cast("double").alias(f"{w}_{c}") for w, c in cells],
+        *[F.count(F.when(inside(w, c), F.lit(1))).alias(f"{w}_{c.lower()}_facts") for w, c in cells],
+    )
+    part = lambda w: F.try_divide(f"{w}_L", f"{w}_M")
+    return sums.dropna(subset=[f"{w}_{c}" for w, c in cells]).select(
+        AUTHORITY,
+        F.try_divide(part("unfavorable"), part("favorable")).alias("ratio"),
+        *[f"{w}_{c.lower()}_facts" for w, c in cells],
+    )
+
+
+def cycling_change_due_to_weather(wh, base_year: int = BASE_YEAR) -> DataFrame:
+    """Each region's growth in mean cyclist count since ``base_year``, split into what a
+    different mix of weather explains and what is left to cycling itself.
+
+    The adjusted mean of a year is the one it would have with the base year's shares of
+    favorable and unfavorable facts. ``growth_factor`` is ``cycling_factor`` times
+    ``weather_factor``. Regions and years lacking facts in either weather, or a base year
+    with both, are absent."""
+    facts = wh.table("facts").select(AUTHORITY, "date_id", "weather_id", "vehicle_type_id", "count")
+    cycles = _vehicles(wh, "vehicle_type_genre").where(F.col("vehicle_type_genre") == CYCLING_GENRE)
+    inside = lambda w: F.when(F.col("weather_category") == w, F.col("count"))
+    good, bad = WEATHER_PAIR
+    years = (
+        facts.join(cycles, "vehicle_type_id")
+        .join(wh.table("w_weather").select("weather_id", "weather_category"), "weather_id")
+        .join(wh.table("w_date").select("date_id", "year"), "date_id")
+        .join(_locations(wh).where(F.col("region_name").isNotNull()), AUTHORITY)
+        .groupBy("region_name", "year")
+        .agg(
+            F.avg("count").alias("mean"), F.avg(inside(good)).alias("good"), F.avg(inside(bad)).alias("bad"),
+            (F.count(inside(good)) / F.count("count")).alias("good_share"),
+        )
+        .dropna(subset=["good", "bad"])
+    )
+    base = years.where(F.col("year") == base_year).select(
+        "region_name", F.col("mean").alias("base_mean"), F.col("good_share").alias("base_share")
+    )
+    adjusted = F.col("base_share") * F.col("good") + (1 - F.col("base_share")) * F.col("bad")
+    return years.where(F.col("year") > base_year).join(base, "region_name").select(
+        "region_name", F.col("year").cast("int").alias("year"),
+        (F.col("mean") / F.col("base_mean")).alias("growth_factor"),
+        (adjusted / F.col("base_mean")).alias("cycling_factor"),
+        (F.col("mean") / adjusted).alias("weather_factor"),
+    )
+
+
 def monthly_weather_vehicle_sums(wh) -> DataFrame:
     """Sum of count per calendar month, weather category and vehicle category."""
     facts = wh.table("facts").select("date_id", "weather_id", "vehicle_type_id", "count")

@@ -294,3 +294,22 @@ def count_point_coverage(counts: DataFrame) -> DataFrame:
         F.sum(F.col("_last") - F.col("_first") + 1).cast("bigint").alias("expected_hours"),
     )
     return per_year.withColumn("coverage", F.col("counted_hours") / F.col("expected_hours"))
+
+
+def average_daily_flow_by_site(latest: DataFrame) -> DataFrame:
+    """Average daily flow of each vehicle type per count point and year.
+
+    ``latest`` is the newest version of each count. The flow is the sum over the hours of
+    day of the mean count at that hour, so an hour missing on one day does not lower it.
+    Zeros count, null and negative values do not. ``hours`` is the number of hours summed
+    and ``days`` the number of dates with a value."""
+    rows = latest.where(F.col("hour").between(0, 23)).select(
+        "count_point_id", F.year(utc_date(F.unix_seconds("count_date"))).alias("year"), "count_date", "hour", *VEHICLE_COLUMNS
+    )
+    ids = ["count_point_id", "year", "count_date", "hour"]
+    values = rows.unpivot(ids, VEHICLE_COLUMNS, "vehicle_type_name", "value").where(F.col("value") >= 0)
+    site = ["count_point_id", "year", "vehicle_type_name"]
+    by_hour = values.groupBy(*site, "hour").agg(F.avg("value").alias("mean"))
+    flows = by_hour.groupBy(*site).agg(F.sum("mean").alias("daily_flow"), F.count(F.lit(1)).alias("hours"))
+    days = values.groupBy(*site).agg(F.count_distinct("count_date").alias("days"))
+    return flows.join(days, site)

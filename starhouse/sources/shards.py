@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.checkpoints import materialize
 from starhouse.functions.time import epoch_seconds, hour_epoch
 from starhouse.schemas import AUTHORITY, RAW_AUTHORITY_COLUMN, RAW_COUNT_SCHEMA, VEHICLE_COLUMNS
 
@@ -116,8 +117,25 @@ def read_sharded_csv(spark: SparkSession, paths: Mapping[str, str], schema: T.St
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as lines, numbered by position: ``line_id`` and ``line``."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    # zipWithIndex-free numbering: file offset order is kept by the reader, and the
-    # id only needs to be unique and increasing in file order.
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "line")
+    """The lines of a text log (one file, or several whose names sort in line order):
+    ``line_number`` from 1 without gaps, and ``line``.
+
+    A line's number follows from its file, its split of the file and its place there, so
+    it does not depend on how files are divided among readers. Only line feeds end a
+    line; an empty line is a row, the end of the last line starts none."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    placed = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    )
+    # One row per split of the log; places within a split have no gaps.
+    splits = placed.groupBy("file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(starts, ["file", "split"]).select(
+        (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_number"), "line"
+    )
