@@ -10,6 +10,8 @@ prune facts by key. All aggregates are partially computed before their shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -345,7 +347,9 @@ def region_authority_rollup(wh) -> DataFrame:
     """Yearly totals at authority, region and overall level in one grouping-sets
     aggregate. ``level`` says which; a null region from the data stays a group."""
     facts = wh.table("facts").select(AUTHORITY, "date_id", "count")
-    rows = facts.join(_locations(wh), AUTHORITY).join(wh.table("w_date").select("date_id", "year"), "date_id")
+    # Summed per authority and year first: the grouping sets then triple a few rows, not the facts.
+    yearly = facts.join(wh.table("w_date").select("date_id", "year"), "date_id").groupBy(AUTHORITY, "year")
+    rows = yearly.agg(F.sum("count").alias("count")).join(_locations(wh), AUTHORITY)
     sets = [["region_name", AUTHORITY, "year"], ["region_name", "year"], ["year"]]
     agg = rows.groupingSets(sets, "region_name", AUTHORITY, "year").agg(
         F.sum("count").cast("bigint").alias("total_count"),
@@ -409,29 +413,19 @@ def unlisted_authority_facts(wh) -> DataFrame:
 def dimension_key_audit(wh) -> DataFrame:
     """Per dimension with an id: rows, distinct ids, and facts whose id has no row."""
     facts = wh.table("facts")
-    parts = []
+    marked, parts = facts.select(*DIMENSION_IDS.values()), []
     for name, id_col in DIMENSION_IDS.items():
         dim = wh.table(name)
-        stats = dim.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(id_col).alias("distinct_ids"),
-            F.lit(0).cast("bigint").alias("orphan_facts"),
-        )
-        orphans = (
-            facts.select(id_col)
-            .join(dim.select(id_col).distinct(), id_col, "left_anti")
-            .agg(
-                F.lit(0).cast("bigint").alias("rows"),
-                F.lit(0).cast("bigint").alias("distinct_ids"),
-                F.count(F.lit(1)).alias("orphan_facts"),
-            )
-        )
-        parts.append(stats.unionByName(orphans).withColumn("table_name", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name").agg(
-        F.sum("rows").alias("rows"), F.sum("distinct_ids").alias("distinct_ids"), F.sum("orphan_facts").alias("orphan_facts")
+        known = dim.select(id_col).distinct().withColumn(f"_{name}", F.lit(1))
+        marked = marked.join(known, id_col, "left")
+        stats = dim.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(id_col).alias("distinct_ids"))
+        parts.append(stats.select(F.lit(name).alias("table_name"), "rows", "distinct_ids"))
+    # One pass over the facts counts those without a row in each dimension.
+    names = list(DIMENSION_IDS)
+    orphans = marked.agg(*[F.count_if(F.col(f"_{n}").isNull()).alias(n) for n in names])
+    orphans = orphans.unpivot([], names, "table_name", "orphan_facts")
+    return reduce(DataFrame.unionByName, parts).join(orphans, "table_name").select(
+        "table_name", "rows", "distinct_ids", "orphan_facts"
     )
 
 

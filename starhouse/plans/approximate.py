@@ -7,7 +7,7 @@ sketch and only sketches cross the shuffle, however skewed the groups are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.measures import ratio_of_ratios
@@ -62,10 +62,11 @@ def heavy_roads(wh, min_share: float = 0.01) -> DataFrame:
     the sum of those road sums. The estimate is the exact sum."""
     per_road = wh.table("facts").groupBy("road_name_id").agg(F.sum("count").alias("_s"))
     named = per_road.join(wh.table("w_road_name"), "road_name_id")
-    # A window over the per-road sums only (one row per road), not over the facts.
-    total = F.sum("_s").over(Window.partitionBy())
+    # Named roads only; a single row, so every task compares its roads with the total.
+    total = named.agg(F.sum("_s").alias("_total"))
     return (
-        named.select("road_name", F.col("_s").cast("bigint").alias("estimated_count"), total.alias("_total"))
+        named.select("road_name", F.col("_s").cast("bigint").alias("estimated_count"))
+        .crossJoin(F.broadcast(total))
         .where(F.col("estimated_count") >= F.lit(min_share) * F.col("_total"))
         .select("road_name", "estimated_count")
     )
