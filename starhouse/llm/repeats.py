@@ -138,6 +138,9 @@ def refine(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits a round's intervals into those that repeat as a whole (row, first, last) and
     those to cut further: one of each extent whose core others share with another extent."""
     found = stored(found, "intervals")
+    # Most cores occur once: only those of the others are dealt out with their extents.
+    cores = stored(found.groupBy("core").count().where("count > 1").select("core"), "cores")
+    found = stored(found.join(cores, "core", "left_semi"), "shared")
     kinds = stored(
         found.groupBy("core", "extent").agg(F.count("*").alias("places"), F.min(F.struct("row", "first", "last")).alias("one")), "extents"
     )
@@ -163,9 +166,10 @@ def bucketed(docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row, stored in buckets of that number, so that the
     texts are dealt out once and all later joins by row leave them in place."""
     spark, name = docs.sparkSession, f"repeats_{uuid.uuid4().hex}"
-    buckets = max(8, docs.rdd.getNumPartitions())
+    # With fewer buckets than shuffle partitions, Spark would deal the texts out again.
+    buckets = max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     numbered = docs.withColumn("row", F.monotonically_increasing_id()).repartition(buckets, "row")
-    numbered.write.bucketBy(buckets, "row").format("parquet").saveAsTable(name)
+    numbered.write.bucketBy(buckets, "row").format("parquet").option("compression", "zstd").saveAsTable(name)
     return spark.table(name)
 
 
