@@ -34,12 +34,12 @@ from starhouse.plans.analyses import CATEGORY_PAIR, WEATHER_PAIR
 from starhouse.plans.facts import build_facts
 from starhouse.plans.incremental import new_members
 from starhouse.plans.quality import positive_sum
-from starhouse.plans.warehouse import known_intervals_of
+from starhouse.plans.warehouse import count_key, known_intervals_of
 from starhouse.plans.weather import parse_weather_log, weather_dimension
 from starhouse.schemas import AUTHORITY, RAW_COUNT_COLUMNS, TABLE_SCHEMAS, VEHICLE_COLUMNS
 from starhouse.session import scratch_path
 from starhouse.sources.shards import count_rows, typed_raw_counts
-from starhouse.sources.warehouse import LOAD_BATCH, StoredWarehouse
+from starhouse.sources.warehouse import LOAD_BATCH, SOURCE_COLUMNS, StoredWarehouse
 
 STREAM_BATCH = "stream_batch"
 BLOCK = "nb_block"
@@ -94,7 +94,7 @@ def start_fact_stream(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        counts = count_rows(batch)
+        counts = count_rows(batch).withColumn("count_key", count_key())
         block = F.floor(F.floor(F.col("unix_timestamp") / F.lit(bucket_seconds)) / F.lit(BLOCK_BUCKETS))
         # The blocks one micro-batch reaches: bounded by the time it spans.
         blocks = [r[0] for r in counts.select(block.cast("bigint")).where(F.col("unix_timestamp").isNotNull()).distinct().collect()]
@@ -118,6 +118,7 @@ def start_fact_stream(
             wh.table("w_road_name"),
             wh.table("w_vehicle_type"),
             bucket_seconds,
+            carry=SOURCE_COLUMNS,
         )
         wh.write_facts(facts, f"stream-{int(batch_id):012d}")
 
