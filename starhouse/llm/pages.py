@@ -292,7 +292,10 @@ def training_page(paragraphs: list[str], rng: np.random.Generator) -> str:
 def fit(pages: DataFrame, rows: int = TRAINING_PAGES) -> list[Stump]:
     """Trains on layouts with the paragraphs of at most ``rows`` pages (page_id, html),
     taken in an order given by a hash of the id."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(rows).select("html").collect()
+    chosen = pages.where("html is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    # Only the chosen pages' texts leave their tasks.
+    found = pages.where("html is not null").join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html").collect()
+    sample = sorted(found, key=lambda row: (row["page_id"], row["html"]))
     rng, features, label = np.random.default_rng(5), [], []
     for row in sample:
         found = [html.escape(" ".join(t.split())) for n in parse(row["html"]) for _, t in n.parts if len(t) > 20]
