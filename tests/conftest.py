@@ -16,6 +16,7 @@ def spark():
         "local[8]",
         spark__sql__shuffle__partitions="8",
         spark__checkpoint__dir=ckpt,
+        spark__sql__warehouse__dir=f"{ckpt}/warehouse",
         spark__driver__memory="8g",
     )
     session.sparkContext.setLogLevel("ERROR")
