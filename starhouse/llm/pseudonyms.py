@@ -33,7 +33,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def feistel(number: Column, left: int, right: int, key: str, label: str) -> Column:
+def feistel(number: Column, left: Column | int, right: Column | int, key: str, label: str) -> Column:
     """A keyed permutation of the numbers below ``left * right``: the halves are changed
     in turn, each by a keyed function of the other."""
 
@@ -105,23 +105,22 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """North American numbers keep the country code; area code and exchange start at 2."""
+    """North American numbers keep the country code. Area codes and exchanges from 200 on
+    stay there, and those below, which are written but not assigned, stay below."""
 
     def body(digits: Column) -> Column:
-        local = F.substring(digits, -10, 10)
-        number = (
-            ((F.substring(local, 1, 1).cast("long") - 2) * 100 + F.substring(local, 2, 2).cast("long")) * 8_000_000
-            + (F.substring(local, 4, 1).cast("long") - 2) * 1_000_000
-            + F.substring(local, 5, 6).cast("long")
-        )
+        area = F.substring(digits, -10, 3).cast("long")
+        rest = F.substring(digits, -7, 7).cast("long")
+        least_area, areas = (F.when(area >= 200, x).otherwise(y) for x, y in ((200, 0), (800, 200)))
+        least_rest, rests = (F.when(rest >= 2_000_000, x).otherwise(y) for x, y in ((2_000_000, 0), (8_000_000, 2_000_000)))
+        number = (area - least_area) * rests + rest - least_rest
 
         def written(mixed: Column) -> Column:
-            area = F.floor(mixed / 8_000_000) + 200
-            rest = F.pmod(mixed, F.lit(8_000_000)) + 2_000_000
+            parts = ((F.floor(mixed / rests) + least_area, 3), (F.pmod(mixed, rests) + least_rest, 7))
             prefix = F.substring(digits, F.lit(1), F.length(digits) - 10)
-            return refill(value, F.concat(prefix, area.cast("string"), rest.cast("string")))
+            return refill(value, F.concat(prefix, *[F.lpad(p.cast("string"), n, "0") for p, n in parts]))
 
-        return let(feistel(number, 800, 8_000_000, key, "phone"), written)
+        return let(feistel(number, areas, rests, key, "phone"), written)
 
     return let(only_digits(value), body)
 
@@ -208,7 +207,7 @@ BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 KINDS = (
     Kind("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", email),
     Kind("ip", rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)", address),
-    Kind("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)", phone),
+    Kind("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", phone),
     Kind("ssn", r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])", social_security),
     Kind("date", r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])", date),
     Kind("card", r"(?<![\w-])[1-9](?:[ -]?\d){12,18}(?![\w-])", card),

@@ -34,6 +34,16 @@ def test_values_keep_their_format_and_links(spark):
     assert other != got[0]
 
 
+def test_phone_numbers_with_unassigned_codes_are_hidden(spark):
+    numbers = ["+1 (017) 555-7713", "(749) 155-8363", "1-100-099-0000", "000.000.0000", "749 555 8363"]
+    got = [r["text"] for r in pseudonyms.with_pseudonyms(documents(spark, numbers), "k").orderBy("doc_id").collect()]
+    for old, new in zip(numbers, got):
+        assert new != old and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+        codes = [[int(part[0]) > 1 for part in re.findall(r"\d{3,}", number)[:2]] for number in (old, new)]
+        assert codes[0] == codes[1]
+    assert got[0].startswith("+1 ") and got[2].startswith("1-")
+
+
 def test_what_is_no_personal_data_stays(spark):
     texts = [*ODD_TEXTS, "4329584978766426", "1999-02-30", "1.2.3.4.5", "000-12-3456", "version 10.2", "a@b", "12345678901234567890123"]
     source = documents(spark, texts)
