@@ -143,16 +143,19 @@ def social_security(value: Column, key: str) -> Column:
 
 
 def address(value: Column, key: str) -> Column:
-    """IPv4 addresses are permuted among those whose first part is 1 to 223."""
+    """IPv4 addresses whose first part is 1 to 223 are permuted among themselves, and so
+    are the others (this network, multicast and reserved)."""
     parts = F.split(value, r"\.")
-    number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p.cast("long")) - (1 << 24)
+    whole = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p.cast("long"))
+    host = parts[0].cast("int").between(1, 223)
+    # Among the others, 224.0.0.0 is counted right after 0.255.255.255.
+    number = whole - F.when(host, 1 << 24).when(whole < 1 << 24, 0).otherwise(223 << 24)
 
     def written(mixed: Column) -> Column:
-        whole = mixed + (1 << 24)
-        return F.concat_ws(".", *[F.pmod(F.shiftright(whole, s), F.lit(256)).cast("string") for s in (24, 16, 8, 0)])
+        new = mixed + F.when(host, 1 << 24).when(mixed < 1 << 24, 0).otherwise(223 << 24)
+        return F.concat_ws(".", *[F.pmod(F.shiftright(new, s), F.lit(256)).cast("string") for s in (24, 16, 8, 0)])
 
-    first = parts[0].cast("int")
-    return F.when(first.between(1, 223), let(feistel(number, 223 << 8, 1 << 16, key, "ip"), written)).otherwise(value)
+    return let(feistel(number, F.when(host, 223 << 8).otherwise(33 << 8), 1 << 16, key, "ip"), written)
 
 
 def date(value: Column, key: str) -> Column:

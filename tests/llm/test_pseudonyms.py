@@ -44,6 +44,16 @@ def test_phone_numbers_with_unassigned_codes_are_hidden(spark):
     assert got[0].startswith("+1 ") and got[2].startswith("1-")
 
 
+def test_addresses_outside_the_host_range_are_hidden(spark):
+    addresses = ["233.254.104.120", "0.0.0.0", "0.255.255.255", "224.0.0.0", "255.255.255.255", "1.0.0.0", "223.255.255.255"]
+    got = [r["text"] for r in pseudonyms.with_pseudonyms(documents(spark, addresses), "k").orderBy("doc_id").collect()]
+    assert len(set(got)) == len(got) and not set(got) & set(addresses)
+    for old, new in zip(addresses, got):
+        parts = [int(p) for p in new.split(".")]
+        assert len(parts) == 4 and max(parts) < 256
+        assert (1 <= parts[0] <= 223) == (1 <= int(old.split(".")[0]) <= 223)
+
+
 def test_what_is_no_personal_data_stays(spark):
     texts = [*ODD_TEXTS, "4329584978766426", "1999-02-30", "1.2.3.4.5", "000-12-3456", "version 10.2", "a@b", "12345678901234567890123"]
     source = documents(spark, texts)
