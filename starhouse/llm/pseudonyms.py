@@ -158,18 +158,41 @@ def address(value: Column, key: str) -> Column:
     return let(feistel(number, F.when(host, 223 << 8).otherwise(33 << 8), 1 << 16, key, "ip"), written)
 
 
+def permute_days(day: Column, count: int, left: int, right: int, key: str, label: str) -> Column:
+    """A keyed permutation of the numbers below ``count``: those below ``left * right``
+    are permuted, the few others are cycled apart."""
+    whole = left * right
+    shift = keyed(F.lit("tail"), key, label, count - whole - 1)
+    return F.when(day < whole, feistel(day, left, right, key, label)).otherwise(whole + F.pmod(day - whole + 1 + shift, F.lit(count - whole)))
+
+
+def day_first(value: Column, key: str) -> Column:
+    """Dates like 25/12/1990, whose day is no month, move among the dates of that sort."""
+    start = F.lit(FIRST_DAY).cast("date")
+    day = F.to_date(F.try_to_timestamp(value, F.lit("dd/MM/yyyy")))
+    # Days are counted without the first twelve of each month: 44249 in 2400 months.
+    number = F.datediff(day, start) - 12 * ((F.year(day) - 1900) * 12 + F.month(day))
+
+    def written(mixed: Column) -> Column:
+        before = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month
+        near = F.floor(mixed * 2400 / 44249).cast("int")
+        month = F.array_max(F.filter(F.sequence(near - 1, near + 1), lambda m: before(m) <= mixed))
+        moved = let(month, lambda m: F.date_add(F.add_months(start, m), (12 + mixed - before(m)).cast("int")))
+        return F.date_format(moved, "dd/MM/yyyy")
+
+    return F.when(number.between(0, 44248), let(permute_days(number, 44249, 201, 220, key, "day"), written)).otherwise(value)
+
+
 def date(value: Column, key: str) -> Column:
-    """Real dates from 1900 to 2099 move to another day of that range, written alike."""
+    """Real dates from 1900 to 2099 move to another day of that range, written alike. With
+    slashes, the month comes first wherever that gives a date."""
     result = value
     for shape, pattern in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{4}/", "yyyy/MM/dd"), (r"^\d\d/", "MM/dd/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
         day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(pattern))), F.lit(FIRST_DAY).cast("date"))
-        # 73049 days, 200 years with 49 leap days, are 163 * 448 + 25: the last 25 are cycled apart.
-        moved = F.when(day < 163 * 448, feistel(day, 163, 448, key, "date")).otherwise(
-            163 * 448 + F.pmod(day - 163 * 448 + 1 + keyed(F.lit("tail"), key, "date", 24), F.lit(25))
-        )
+        moved = permute_days(day, 73049, 163, 448, key, "date")
         shown = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), pattern)
-        inside = day.between(0, 73048)
-        result = F.when(value.rlike(shape), F.when(inside, shown).otherwise(value)).otherwise(result)
+        other = day_first(value, key) if pattern == "MM/dd/yyyy" else value
+        result = F.when(value.rlike(shape), F.when(day.between(0, 73048), shown).otherwise(other)).otherwise(result)
     return result
 
 
@@ -212,7 +235,7 @@ KINDS = (
     Kind("ip", rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)", address),
     Kind("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", phone),
     Kind("ssn", r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])", social_security),
-    Kind("date", r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])", date),
+    Kind("date", r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!(?!T\d\d)[\w/-])", date),
     Kind("card", r"(?<![\w-])[1-9](?:[ -]?\d){12,18}(?![\w-])", card),
 )
 

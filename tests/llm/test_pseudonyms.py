@@ -72,3 +72,19 @@ def test_feistel_is_a_permutation(spark, left, right):
 def test_all_dates_are_permuted(spark):
     days = spark.range(73049).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("d"))
     assert days.select(pseudonyms.date(F.col("d"), "k").alias("m")).distinct().count() == 73049
+
+
+def test_all_dates_with_the_day_first_are_permuted(spark):
+    days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("d")).where("day(d) > 12")
+    old = days.select(F.date_format("d", "dd/MM/yyyy").alias("old"))
+    new = old.select("old", pseudonyms.date(F.col("old"), "k").alias("new")).collect()
+    assert {r["old"] for r in new} == {r["new"] for r in new} and len(new) == 44249
+    assert sum(r["old"] == r["new"] for r in new) < 20
+
+
+def test_dates_with_the_day_first_or_a_time_are_hidden(spark):
+    texts = ["born 25/12/1990.", "at 1990-12-25T10:00 sharp", "no 32/12/1990", "no 1990-12-25Ten"]
+    got = [r["text"] for r in pseudonyms.with_pseudonyms(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"born (1[3-9]|2\d|3[01])/\d\d/\d{4}\.", got[0]) and got[0] != texts[0]
+    assert re.fullmatch(r"at \d{4}-\d\d-\d\dT10:00 sharp", got[1]) and got[1] != texts[1]
+    assert got[2:] == texts[2:]
