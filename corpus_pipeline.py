@@ -19,17 +19,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.scored(docs, model).where(F.col("quality_score") >= quality.THRESHOLD).drop("quality_score")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, document): every row of ``docs`` with a number of its own, stored so that it
+    keeps it."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of every near-duplicate group: the one with the least id.
+
+    A document without an id stays only if no other of its group has one. Of repeated rows
+    one stays, and different texts with the same id all stay."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, "row", "document.text", words=3, max_bits=3)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("least"))
+    return rows.join(first.select("least.row"), "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not contaminated by the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Documents that are not contaminated by the benchmark, whatever their ids."""
+    rows = numbered(docs)
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row", "document.text")
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert left[2] == left[3] == left[1] - {92}
     assert "ann.lee7" not in docs.where("doc_id = 93").first()["text"]
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[3]
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark, tmp_path):
+    a, b, c, d, question = (sentence(seed, 80) for seed in (1, 2, 3, 4, 999))
+    rows = [(None, a), (7, b), (7, c), (7, c), (None, d), (3, d), (5, question), (5, a + " " + b), (None, question + " the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert sorted(map(repr, clean.collect())) == sorted(map(repr, docs.where(~docs.text.contains(question)).collect()))
+    kept = {tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs.limit(6), str(tmp_path)).collect()}
+    assert kept == {(None, a), (7, b), (7, c), (3, d)}
