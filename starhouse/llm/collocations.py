@@ -17,11 +17,12 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.common import pieces, stored, utf8
+from starhouse.llm.common import pieces, stored, utf8, word_bounds
 from starhouse.llm.repeats import Extents
 
 MOST_WORDS = 5
@@ -48,20 +49,13 @@ class Words:
         raw, ends = utf8(batch.column("text"))
         self.raw = LOWER[raw]
         kind = KIND[self.raw]
-        is_word = kind == WORD
-        begins = np.zeros(len(raw) + 1, bool)
-        begins[ends] = True
-        before = np.append(False, is_word[:-1])[: len(raw)] & ~begins[:-1]
-        self.start = np.flatnonzero(is_word & ~before)
-        after = np.append(is_word[1:], False)[: len(raw)] & ~begins[1:]
-        self.end = np.flatnonzero(is_word & ~after) + 1
-        text = np.searchsorted(ends, self.start, side="right") - 1
+        self.start, self.end, text = word_bounds(kind == WORD, ends)
         breaks = np.cumsum(kind == BREAK)
         self.piece = (breaks[self.start] if len(raw) else np.zeros(0, np.int64)) + text
         languages = batch.column("lang").dictionary_encode()
         self.languages = languages.dictionary.to_pylist()
         self.language = languages.indices.to_numpy(zero_copy_only=False)[text]
-        marks = np.array([Extents(np.frombuffer(x.encode(), np.uint8)).hashes(np.array([0]), np.array([len(x.encode())]))[0] for x in self.languages], np.uint64)
+        marks = np.array([xxhash.xxh64_intdigest(x.encode()) for x in self.languages], np.uint64)
         self.hash = Extents(self.raw).hashes(self.start, self.end) * MIX
         self.mark = marks[self.language] if len(self.start) else np.zeros(0, np.uint64)
 

@@ -50,6 +50,17 @@ def texts(column: pa.Array) -> Iterator[bytes]:
     return (view[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()))
 
 
+def word_bounds(is_word: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of word bytes, and the number of the text that holds it.
+    ``ends`` are the offsets of the texts, as from ``utf8``; no word spans two texts."""
+    edge = np.zeros(len(is_word) + 1, bool)
+    edge[ends] = True
+    follows = np.append(False, is_word[:-1])[: len(is_word)] & ~edge[:-1]
+    goes_on = np.append(is_word[1:], False)[: len(is_word)] & ~edge[1:]
+    start = np.flatnonzero(is_word & ~follows)
+    return start, np.flatnonzero(is_word & ~goes_on) + 1, np.searchsorted(ends, start, side="right") - 1
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back: its lineage is cut
     and no later step depends on any executor that computed it."""

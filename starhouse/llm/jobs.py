@@ -9,7 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starhouse.llm import bpe, collocations, decontaminate, neighbours, pages, pseudonyms, quality, repeats, secrets, sharding, simhash
+from starhouse.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    neighbours,
+    pages,
+    passages,
+    pseudonyms,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +131,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 best collocations of every language in the documents."""
     return collocations.collocations(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def later_copies_of_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occurred before."""
+    left = passages.without_later_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.common import pieces, stored, utf8
+from starhouse.session import scratch_path
 
 LENGTH = 400
 SPAN = 256  # strings around an anchor
@@ -169,7 +170,8 @@ def bucketed(docs: DataFrame) -> DataFrame:
     # With fewer buckets than shuffle partitions, Spark would deal the texts out again.
     buckets = max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     numbered = docs.withColumn("row", F.monotonically_increasing_id()).repartition(buckets, "row")
-    numbered.write.bucketBy(buckets, "row").format("parquet").option("compression", "zstd").saveAsTable(name)
+    writer = numbered.write.bucketBy(buckets, "row").format("parquet").option("compression", "zstd")
+    writer.option("path", scratch_path(spark, name)).saveAsTable(name)
     return spark.table(name)
 
 
