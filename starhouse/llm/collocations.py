@@ -28,8 +28,9 @@ from starhouse.llm.repeats import Extents
 MOST_WORDS = 5
 NO_LANGUAGE = "und"
 
-SLOT_BITS = 24  # size of the table that rules out rare branches
+SLOT_BITS = 25  # size of the table that rules out rare branches
 CHUNKS = 64
+HELD_LEAVES = 300_000  # leaves that a task adds up before it sends them on
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
 WORD, BLANK, BREAK = 0, 1, 2
@@ -80,7 +81,7 @@ def slot(hashes: np.ndarray) -> np.ndarray:
 
 def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
     """One bit per slot of the table: whether phrases that fall there occur
-    ``least`` times in all. Two megabytes, whatever the size of ``docs``."""
+    ``least`` times in all. Four megabytes, whatever the size of ``docs``."""
     size = (1 << SLOT_BITS) // CHUNKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +92,7 @@ def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
         if not table.any():
             return
         # Beyond the least count the exact number does not matter.
-        parts = np.minimum(table, least).astype(np.uint32).reshape(CHUNKS, size)
-        packed = [zstandard.compress(p.tobytes(), 1) for p in parts]
+        packed = [zstandard.compress(np.minimum(part, least).tobytes(), 1) for part in table.reshape(CHUNKS, size)]
         yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array(packed, pa.binary())], ["chunk", "counts"])
 
     def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +112,20 @@ def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
     return np.frombuffer(b"".join(found.get(i, empty) for i in range(CHUNKS)), np.uint8)
 
 
+def longest_branches(words: Words, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, how long the longest phrase from there is that may be frequent, and
+    its hash. A frequent phrase is so without its first and without its last word too."""
+    depth, leaf = np.zeros(len(words.start), np.int64), words.mark.copy()
+    shorter = np.ones(len(words.start) + 1, bool)
+    for length, (hashes, inside) in enumerate(words.phrases(), 1):
+        place = slot(hashes)
+        marked = (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+        usual = marked & inside & shorter[:-1] & shorter[1:]
+        depth[usual], leaf[usual] = length, hashes[usual]
+        shorter = np.append(usual, False)
+    return depth, leaf
+
+
 def leaves(docs: DataFrame, least: int) -> DataFrame:
     """(lang, path, total): how often each longest possibly frequent branch occurs. Words
     that start none are counted under the empty path, so all totals add up to the number
@@ -119,26 +133,31 @@ def leaves(docs: DataFrame, least: int) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+
+        def sent() -> pa.RecordBatch:
+            languages, paths, totals = zip(*held.values())
+            held.clear()
+            columns = [pa.array(languages, pa.string()), pa.array(paths, pa.list_(pa.string())), pa.array(totals, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "path", "total"])
+
         for batch in pieces(batches, "text"):
             words = Words(batch)
-            if not len(words.start):
-                continue
-            bits, depth = frequent.value, np.zeros(len(words.start), np.int64)
-            leaf = words.mark.copy()
-            for length, (hashes, inside) in enumerate(words.phrases(), 1):
-                open_ = np.flatnonzero(inside & (depth == length - 1))
-                place = slot(hashes[open_])
-                open_ = open_[(bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1]
-                depth[open_], leaf[open_] = length, hashes[open_]
-            _, first, total = np.unique(leaf, return_index=True, return_counts=True)
-            text, start = words.raw.tobytes(), words.start[first].tolist()
-            last = words.end[np.maximum(first + depth[first] - 1, 0)].tolist()
-            paths = [text[a:b].decode().replace("\t", " ").split(" ") if d else [] for a, b, d in zip(start, last, depth[first].tolist())]
-            paths = [p if "" not in p else [w for w in p if w] for p in paths]
-            languages = [words.languages[i] for i in words.language[first].tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(languages, pa.string()), pa.array(paths, pa.list_(pa.string())), pa.array(total)], ["lang", "path", "total"]
-            )
+            depth, leaf = longest_branches(words, frequent.value)
+            leaf, first, total = np.unique(leaf, return_index=True, return_counts=True)
+            text, size = words.raw.tobytes(), depth[first]
+            start, end = words.start[first], words.end[np.maximum(first + size - 1, 0)]
+            places = zip(*(x.tolist() for x in (leaf, total, words.language[first], size, start, end)))
+            for name, count, language, length, a, b in places:
+                if name in held:
+                    held[name][2] += count
+                else:
+                    path = text[a:b].decode().replace("\t", " ").split(" ") if length else []
+                    held[name] = [words.languages[language], [w for w in path if w], count]
+            if len(held) > HELD_LEAVES:
+                yield sent()
+        if held:
+            yield sent()
 
     found = docs.mapInArrow(run, "lang string, path array<string>, total long")
     return found.groupBy("lang", "path").agg(F.sum("total").alias("total"))
