@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.keys import stable_id
 from starhouse.functions.time import utc_date
-from starhouse.schemas import AUTHORITY, DIMENSION_KEYS, TABLE_SCHEMAS, VEHICLE_TYPES
+from starhouse.schemas import AUTHORITY, DIMENSION_IDS, DIMENSION_KEYS, TABLE_SCHEMAS, VEHICLE_TYPES
 
 
-def date_members(counts: DataFrame) -> DataFrame:
-    """Calendar parts of each count row (``counts`` as read by ``count_rows``)."""
+def date_members(counts: DataFrame, *carry: str) -> DataFrame:
+    """Calendar parts of each count row (``counts`` as read by ``count_rows``), followed
+    by the columns named in ``carry``."""
     # The UTC calendar date of count_date, independent of the session time zone.
     day = utc_date(F.unix_seconds(F.col("count_date")))
     return counts.select(
@@ -26,6 +27,7 @@ def date_members(counts: DataFrame) -> DataFrame:
         F.weekofyear(day).alias("week_count"),
         F.col("hour"),
         F.col("unix_timestamp"),
+        *carry,
     )
 
 
@@ -38,6 +40,29 @@ def date_dimension(counts: DataFrame) -> DataFrame:
     return members.withColumn("date_id", stable_id(*DIMENSION_KEYS["w_date"]))
 
 
+def count_dimensions(counts: DataFrame) -> DataFrame:
+    """The distinct members of w_date, w_road_category and w_road_name, from one pass over
+    the counts: ``dimension`` names the table, and its columns are filled. ``members_of``
+    takes one table's rows."""
+    parts = {"w_date": DIMENSION_KEYS["w_date"], "w_road_category": ["road_type", "road_category"], "w_road_name": ["road_name"]}
+    fields = {f: t for name, cols in parts.items() for f, t in ((c, TABLE_SCHEMAS[name][c].dataType) for c in cols)}
+    rows = date_members(counts, "road_type", "road_category", "road_name")
+    members = F.array(
+        *[
+            F.struct(F.lit(name).alias("dimension"), *[(F.col(f) if f in cols else F.lit(None)).cast(t).alias(f) for f, t in fields.items()])
+            for name, cols in parts.items()
+        ]
+    )
+    return rows.select(F.inline(members)).distinct()
+
+
+def members_of(members: DataFrame, table: str) -> DataFrame:
+    """One dimension with its ids, from the rows of ``count_dimensions``."""
+    key = DIMENSION_KEYS[table]
+    id_col = DIMENSION_IDS[table]
+    return members.where(F.col("dimension") == table).select(*key, stable_id(*key).alias(id_col))
+
+
 def location_dimension(regions: DataFrame, authorities: DataFrame) -> DataFrame:
     """w_location: authorities joined to regions of the same shard, distinct
     (code, name, region name). Text is kept exactly; nulls never join."""

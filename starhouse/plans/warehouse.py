@@ -1,8 +1,7 @@
 """Building the warehouse: six dimensions, then the facts, in one session.
 
-Each raw table is parsed once per table it feeds: the counts three times for
-their three dimensions (column-pruned scans) and once for the facts; the weather
-log once for its dimension and once for the intervals. The facts read their
+The counts are read once for their three dimensions and once for the facts, the
+weather log once for its dimension and once for the intervals. The facts read their
 dimensions back from storage, so Spark sees their real sizes and broadcasts the
 small ones.
 """
@@ -12,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.checkpoints import materialize
 from starhouse.operators.intervals import DAY_SECONDS
 from starhouse.plans.dimensions import (
+    count_dimensions,
     date_dimension,
     location_dimension,
+    members_of,
     road_category_dimension,
     road_name_dimension,
     vehicle_type_dimension,
@@ -29,11 +31,15 @@ from starhouse.plans.weather import (
 )
 from starhouse.schemas import DIMENSION_IDS, WAREHOUSE_TABLES
 from starhouse.session import scratch_path
+from starhouse.sources.delivery import read_delivery
 from starhouse.sources.raw import RawInputs, load_raw
 from starhouse.sources.shards import count_rows
 from starhouse.sources.warehouse import SOURCE_COLUMNS, FrameWarehouse, StoredWarehouse, build_token
 
 
+COUNT_DIMENSIONS = ["w_date", "w_road_category", "w_road_name"]
+
+
 class DuplicateIdError(RuntimeError):
     """A dimension holds the same surrogate id twice."""
 
@@ -117,6 +123,9 @@ def build_warehouse_from(
         run = wh.start_run(token)
         wh.create_tables()
     dims = dimension_frames(spark, raw)
+    if not done.issuperset(COUNT_DIMENSIONS):
+        members = materialize(count_dimensions(count_rows(raw.counts)))
+        dims |= {name: members_of(members, name) for name in COUNT_DIMENSIONS}
     for name in WAREHOUSE_TABLES:
         if tables is not None and name not in tables:
             break
@@ -159,6 +168,22 @@ def build_warehouse(
     )
 
 
+def build_warehouse_from_files(
+    spark: SparkSession, delivery_dir: str, database: str, root: str | None = None, resume: bool = True
+) -> DataFrame:
+    """Builds the warehouse ``database`` from the files of a delivery (see
+    ``read_delivery``), in the database's own folder unless ``root`` names another.
+
+    The tables, ids and reruns are those of ``build_warehouse``. Fails before anything
+    is written if a file or column is missing, naming it."""
+    raw = read_delivery(spark, delivery_dir)
+    if root is None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        root = spark.catalog.getDatabase(database).locationUri
+    token = build_token(delivery_dir=delivery_dir, root=root, database=database)
+    return build_warehouse_from(spark, raw, root, database, resume, token)
+
+
 _SESSION_WAREHOUSES: dict[tuple[str, str], str] = {}
 
 

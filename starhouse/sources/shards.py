@@ -44,6 +44,8 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
         if src != f.dataType:
             if isinstance(f.dataType, T.TimestampType) and isinstance(src, T.TimestampNTZType):
                 c = ntz_as_instant(c)
+            elif isinstance(f.dataType, T.TimestampType) and isinstance(src, T.StringType):
+                c = text_as_instant(c)
             else:
                 c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -57,6 +59,12 @@ def ntz_as_instant(c: Column) -> Column:
     return F.timestamp_micros(F.unix_timestamp(c) * F.lit(1000000) + micros_of_second)
 
 
+def text_as_instant(c: Column) -> Column:
+    """A written time as an instant: in UTC unless the text names its own offset."""
+    has_zone = c.rlike(r":\d\d(\.\d+)? ?(Z|UTC|[+-]\d\d(:?\d\d)?)$")
+    return F.when(has_zone, c.try_cast("timestamp")).otherwise(ntz_as_instant(c.try_cast("timestamp_ntz")))
+
+
 def typed_raw_counts(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The raw count columns by name, in delivered order and with their names (the
     misspelt authority header included), typed; ``count_date`` as an instant read
@@ -95,14 +103,38 @@ def count_rows(counts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+# Outer spaces stay; a quote inside a value is doubled.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
+
+# On reading, unquoted empty fields (written for nulls) come back as this marker
+# and then as null, while quoted empty fields stay empty strings.
+_NULL_MARK = "\u0000null\u0000"
+
+
+def csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file (or folder of parts with the same header) with every column as
+    text, exactly as written: outer spaces stay, and null differs from an empty text.
+
+    Files are divided among tasks unless a quoted value holds a line end, which shows as
+    a line with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    broken = bool(spark.read.text(path).where(quotes % 2 == 1).head(1))
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", broken).option("nullValue", _NULL_MARK)
+    return reader.option("enforceSchema", "false").csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV file. Without a schema, types are inferred; with one, every
     column is read as text under the file's own header and then selected and cast
     by name, so a file whose columns are in another order still binds correctly."""
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
-    text = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False)
-    return conform(text, schema, path)
+    return conform(csv_text(spark, path), schema, path)
 
 
 def read_sharded_csv(spark: SparkSession, paths: Mapping[str, str], schema: T.StructType) -> DataFrame:

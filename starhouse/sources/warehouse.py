@@ -87,9 +87,10 @@ class StoredWarehouse:
 
         def recreate(name: str) -> None:
             if self.database:
-                self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name + '_by_load')}")
+                # The facts are a view over the table of all loads.
+                kind, table = ("VIEW", name + "_by_load") if name == "facts" else ("TABLE", name)
+                self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(name)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
             empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).coalesce(1)
             if name == "facts":
                 self.write_facts(empty, FULL_LOAD, replace_all=True, refresh=False)
