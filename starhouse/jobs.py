@@ -395,3 +395,9 @@ def count_point_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def weather_effect_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.weather_effect_by_year(_wh(spark, raw_dir))
+
+
+def reconcile_counts_with_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many delivered vehicles were stored once, stored repeatedly or lost, and why."""
+    counts = read_count_shards(spark, raw_dir)
+    return quality.reconcile_counts_with_facts(counts, known_weather_intervals(spark, raw_dir), dimensions.date_dimension(counts))

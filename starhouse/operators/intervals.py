@@ -120,6 +120,7 @@ def interval_join(
     high: str,
     interval_key: str | None = None,
     bucket_seconds: int = DAY_SECONDS,
+    span: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Inner join of points to every interval of the same key that contains them.
 
@@ -129,7 +130,9 @@ def interval_join(
     equi-join on (key, bucket) with the range test as a residual; no pair appears
     twice and the cost is linear rather than quadratic per key. Intervals of one key
     that tile its timeline add at most (span / bucket width) copies in all, so the
-    copying is bounded by the time span, not by the number of rows.
+    copying is bounded by the time span, not by the number of rows. ``span``, the first and
+    last time of any point, also keeps an interval that reaches far beyond them (to a
+    mistyped year, say) from being copied into buckets that hold no point.
 
     Returns the points' columns followed by the intervals' columns other than the
     key (renamed key ``interval_key`` is dropped too)."""
@@ -138,9 +141,12 @@ def interval_join(
     usable = intervals.where(
         F.col(ikey).isNotNull() & F.col(low).isNotNull() & F.col(high).isNotNull() & (F.col(low) <= F.col(high))
     )
+    first, last = F.col(low), F.col(high)
+    if span is not None:
+        usable = usable.where((last >= span[0]) & (first <= span[1]))
+        first, last = F.greatest(first, F.lit(float(span[0]))), F.least(last, F.lit(float(span[1])))
     spread = usable.withColumnRenamed(ikey, ik).withColumn(
-        ib,
-        F.explode(F.sequence(_bucket_of(F.col(low), bucket_seconds), _bucket_of(F.col(high), bucket_seconds))),
+        ib, F.explode(F.sequence(_bucket_of(first, bucket_seconds), _bucket_of(last, bucket_seconds)))
     )
     placed = points.withColumn(pb, _bucket_of(F.col(time), bucket_seconds))
     cond = (

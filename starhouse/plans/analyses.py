@@ -394,6 +394,17 @@ def star_join_facts(wh) -> DataFrame:
     )
 
 
+def readable_facts(wh) -> DataFrame:
+    """The facts with each id replaced by what it stands for, one row per fact. Equal
+    facts of two warehouses are equal here whatever their ids."""
+    rows = wh.table("facts")
+    for name, key in DIMENSION_IDS.items():
+        rows = rows.join(wh.table(name), key)
+    return rows.select(
+        AUTHORITY, "unix_timestamp", "weather_conditions", "road_type", "road_category", "road_name", "vehicle_type_name", "count"
+    )
+
+
 def fact_row_count(wh) -> DataFrame:
     """The number of fact rows, repeats counted."""
     return wh.table("facts").agg(F.count(F.lit(1)).alias("fact_rows"))

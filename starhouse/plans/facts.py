@@ -49,19 +49,12 @@ def match_counts_to_weather(
     return pairs.select("count_point_id", AUTHORITY, "unix_timestamp", "line_id", "weather_id")
 
 
-def build_facts(
-    counts: DataFrame,
-    known_intervals: DataFrame,
-    w_date: DataFrame,
-    w_road_category: DataFrame,
-    w_road_name: DataFrame,
-    w_vehicle_type: DataFrame,
-    bucket_seconds: int = DAY_SECONDS,
-    carry: tuple[str, ...] = (),
+def keyed_counts(
+    counts: DataFrame, w_date: DataFrame, w_road_category: DataFrame, w_road_name: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The facts of ``counts`` (as read by ``count_rows``) in stored column order,
-    followed by the count columns named in ``carry`` (such as the shard of origin)."""
-    keyed = (
+    """The counts (as read by ``count_rows``) that have an authority, a time and a road,
+    with their date and road keys and the columns named in ``carry``."""
+    return (
         counts.select(
             AUTHORITY, "unix_timestamp", "road_type", "road_category", "road_name", *VEHICLE_COLUMNS, *carry
         )
@@ -76,6 +69,35 @@ def build_facts(
             AUTHORITY, "unix_timestamp", "date_id", "road_category_id", "road_name_id", *VEHICLE_COLUMNS, *carry
         )
     )
+
+
+def build_facts(
+    counts: DataFrame,
+    known_intervals: DataFrame,
+    w_date: DataFrame,
+    w_road_category: DataFrame,
+    w_road_name: DataFrame,
+    w_vehicle_type: DataFrame,
+    bucket_seconds: int = DAY_SECONDS,
+    carry: tuple[str, ...] = (),
+    span: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The facts of ``counts`` (as read by ``count_rows``) in stored column order,
+    followed by the count columns named in ``carry`` (such as the shard of origin).
+    ``span`` holds the times of all counts, where known."""
+    keyed = keyed_counts(counts, w_date, w_road_category, w_road_name, carry)
+    return facts_of_keyed(keyed, known_intervals, w_vehicle_type, bucket_seconds, carry, span)
+
+
+def facts_of_keyed(
+    keyed: DataFrame,
+    known_intervals: DataFrame,
+    w_vehicle_type: DataFrame,
+    bucket_seconds: int = DAY_SECONDS,
+    carry: tuple[str, ...] = (),
+    span: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The facts of counts that have their date and road keys (see ``build_facts``)."""
     matched = interval_join(
         keyed,
         known_intervals.select(AUTHORITY, "valid_from", "valid_to", "weather_id"),
@@ -84,6 +106,7 @@ def build_facts(
         low="valid_from",
         high="valid_to",
         bucket_seconds=bucket_seconds,
+        span=span,
     )
     ids = [AUTHORITY, "date_id", "weather_id", "road_category_id", "road_name_id", *carry]
     long = unpivot_positive(matched.select(*ids, *VEHICLE_COLUMNS), ids, VEHICLE_COLUMNS, "vehicle_type_name", "count")

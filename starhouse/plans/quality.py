@@ -313,3 +313,48 @@ def average_daily_flow_by_site(latest: DataFrame) -> DataFrame:
     flows = by_hour.groupBy(*site).agg(F.sum("mean").alias("daily_flow"), F.count(F.lit(1)).alias("hours"))
     days = values.groupBy(*site).agg(F.count_distinct("count_date").alias("days"))
     return flows.join(days, site)
+
+
+def reconcile_counts_with_facts(counts: DataFrame, known_intervals: DataFrame, w_date: DataFrame) -> DataFrame:
+    """Where the delivered vehicles went: per outcome of a count row and vehicle type, the
+    positive values (``count_rows``, their sum ``vehicles``) and the facts made from them
+    (``fact_rows``, ``fact_vehicles``; 0 for lost rows).
+
+    A row's outcome is the first that applies: ``no_time``, ``no_authority``,
+    ``no_weather`` (no known weather interval holds its time), ``no_road`` (a road field is
+    null), ``stored_once`` or ``stored_repeatedly`` (a time on the border of two intervals,
+    or one that two dates and hours share). How often a count is stored depends on its
+    authority and time alone, so counts are added up by these before any join."""
+    time = [AUTHORITY, "unix_timestamp"]
+    road = F.col("road_name").isNotNull() & F.col("road_type").isNotNull() & F.col("road_category").isNotNull()
+    sums = [
+        f
+        for v in VEHICLE_COLUMNS
+        for f in (F.count_if(F.col(v) > 0).alias(f"n_{v}"), F.sum(positive_sum([v])).alias(v))
+    ]
+    slots = counts.groupBy(*time, road.alias("has_road")).agg(*sums)
+    points = slots.where(F.col(AUTHORITY).isNotNull() & F.col("unix_timestamp").isNotNull()).select(*time).distinct()
+    pairs = interval_join(
+        points, known_intervals.select(AUTHORITY, "valid_from", "valid_to"), AUTHORITY, "unix_timestamp", "valid_from", "valid_to"
+    )
+    weather = pairs.groupBy(*time).agg(F.count("*").alias("intervals"))
+    dates = w_date.groupBy("unix_timestamp").agg(F.count("*").alias("dates"))
+    found = slots.join(weather, time, "left").join(dates, "unix_timestamp", "left")
+    facts = F.col("intervals") * F.col("dates")
+    outcome = (
+        F.when(F.col("unix_timestamp").isNull(), "no_time")
+        .when(F.col(AUTHORITY).isNull(), "no_authority")
+        .when(F.col("intervals").isNull(), "no_weather")
+        .when(~F.col("has_road"), "no_road")
+        .when(facts == 1, "stored_once")
+        .otherwise("stored_repeatedly")
+    )
+    values = F.array(*[F.struct(F.lit(v).alias("vehicle_type_name"), F.col(f"n_{v}").alias("n"), F.col(v).alias("vehicles")) for v in VEHICLE_COLUMNS])
+    copies = F.when(F.col("outcome").startswith("stored"), F.col("facts")).otherwise(F.lit(0))
+    rows = found.select(outcome.alias("outcome"), facts.alias("facts"), F.inline(values)).where("n > 0").withColumn("copies", copies)
+    return rows.groupBy("outcome", "vehicle_type_name").agg(
+        F.sum("n").alias("count_rows"),
+        F.sum("vehicles").alias("vehicles"),
+        F.sum(F.col("n") * F.col("copies")).alias("fact_rows"),
+        F.sum(F.col("vehicles") * F.col("copies")).alias("fact_vehicles"),
+    )

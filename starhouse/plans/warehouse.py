@@ -68,11 +68,19 @@ def count_key() -> Column:
     return F.xxhash64("count_point_id", "count_date", "hour")
 
 
+def time_span(w_date: DataFrame) -> tuple[int, int] | None:
+    """The first and last time of the members of w_date."""
+    found = w_date.agg(F.min("unix_timestamp"), F.max("unix_timestamp")).first()
+    return None if found[0] is None else (found[0], found[1])
+
+
 def facts_of(
     counts_raw: DataFrame, log: DataFrame, dims, bucket_seconds: int = DAY_SECONDS, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Facts of raw counts against the dimensions of ``dims`` (anything with ``table``).
     ``carry`` names count columns to add, ``count_key`` among them."""
+    # Stored dates cost little to read; lazy ones would have to be computed first.
+    span = time_span(dims.table("w_date")) if isinstance(dims, StoredWarehouse) else None
     return build_facts(
         count_rows(counts_raw).withColumn("count_key", count_key()),
         known_intervals_of(log, dims.table("w_weather"), bucket_seconds),
@@ -82,6 +90,7 @@ def facts_of(
         dims.table("w_vehicle_type"),
         bucket_seconds,
         carry,
+        span,
     )
 
 

@@ -234,3 +234,45 @@ DIMENSION_KEY_AUDIT_SQL = warehouse_query(
         ]
     )
 )
+
+# The facts with each id replaced by its dimension row's values.
+_READABLE = """
+SELECT f.local_authority_ons_code, d.unix_timestamp, w.weather_conditions, rc.road_type, rc.road_category,
+       rn.road_name, v.vehicle_type_name, f.count
+FROM facts f JOIN w_date d USING (date_id) JOIN w_weather w USING (weather_id)
+     JOIN w_road_category rc USING (road_category_id) JOIN w_road_name rn USING (road_name_id)
+     JOIN w_vehicle_type v USING (vehicle_type_id)
+"""
+READABLE_FACTS_SQL = warehouse_query(_READABLE)
+READABLE_REVISED_FACTS_SQL = REVISED_CTES + _READABLE
+
+# Every count row with its outcome and the number of facts made from each of its values.
+_OUTCOMES = """,
+numbered AS (SELECT *, row_number() OVER () AS row_id FROM counts),
+hits AS (
+    SELECT row_id, count(*) AS intervals
+    FROM numbered c JOIN known_intervals k ON k.local_authority_ons_code = c.local_authority_ons_code
+         AND c.unix_timestamp BETWEEN k.valid_from AND k.valid_to
+    GROUP BY row_id
+),
+outcomes AS (
+    SELECT c.*, CASE WHEN c.unix_timestamp IS NULL THEN 'no_time'
+                     WHEN local_authority_ons_code IS NULL THEN 'no_authority'
+                     WHEN intervals IS NULL THEN 'no_weather'
+                     WHEN road_name IS NULL OR road_type IS NULL OR road_category IS NULL THEN 'no_road'
+                     WHEN intervals * dates = 1 THEN 'stored_once' ELSE 'stored_repeatedly' END AS outcome,
+           CASE WHEN road_name IS NULL OR road_type IS NULL OR road_category IS NULL OR intervals IS NULL
+                THEN 0 ELSE intervals * dates END AS copies
+    FROM numbered c LEFT JOIN hits USING (row_id)
+         LEFT JOIN (SELECT unix_timestamp, count(*) AS dates FROM w_date GROUP BY 1) d ON d.unix_timestamp = c.unix_timestamp
+)
+"""
+RECONCILED_COUNTS_SQL = warehouse_query(
+    _OUTCOMES
+    + "\nUNION ALL\n".join(
+        f"SELECT outcome, '{v}' AS vehicle_type_name, count(*) AS count_rows, CAST(sum({v}) AS BIGINT) AS vehicles, "
+        f"CAST(sum(copies) AS BIGINT) AS fact_rows, CAST(sum(copies * {v}) AS BIGINT) AS fact_vehicles "
+        f"FROM outcomes WHERE {v} > 0 GROUP BY outcome"
+        for v in VEHICLE_COLUMNS
+    )
+)

@@ -35,6 +35,12 @@ FULL_LOAD = "full"
 SOURCE_FIELDS = [T.StructField("count_key", T.LongType()), T.StructField("shard", T.StringType())]
 SOURCE_COLUMNS = tuple(f.name for f in SOURCE_FIELDS)
 
+# Facts that replace others are written to new partitions, whose load is named
+# ``<load>~<change>``. They count, and the replaced partitions stop counting, when the
+# change's one small record is written; a stop before that leaves the old facts whole.
+CHANGE_MARK = "~"
+_CHANGE_SCHEMA = "build string, number int, change string, load string, vehicle_type_id bigint, slices boolean"
+
 
 def _cast_to_table(df: DataFrame, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
@@ -71,7 +77,58 @@ class StoredWarehouse:
     def table_with_loads(self, name: str = "facts") -> DataFrame:
         """The facts with their source columns and the ``load_batch`` that wrote each row."""
         schema = T.StructType(TABLE_SCHEMAS["facts"].fields + SOURCE_FIELDS + [T.StructField(LOAD_BATCH, T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.path(name)).orc(self.path(name))
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).orc(self.path(name)).where(self.current_facts())
+
+    def changes(self) -> list:
+        """The records of replaced facts since the last build, in order."""
+        try:
+            found = self.spark.read.schema(_CHANGE_SCHEMA).json(f"{self._marker_dir('changes')}/*").collect()
+        except AnalysisException:
+            return []
+        build = self.build_id()
+        return sorted((r for r in found if r.build == build), key=lambda r: r.number)
+
+    def current_facts(self) -> str:
+        """The condition on its partition columns that a stored fact counts."""
+        changes = self.changes()
+        made = ", ".join(f"'{c}'" for c in sorted({r.change for r in changes})) or "''"
+        mark = f"'{CHANGE_MARK}'"
+        parts = [f"(instr({LOAD_BATCH}, {mark}) = 0 OR substring_index({LOAD_BATCH}, {mark}, -1) IN ({made}))"]
+        replaced: dict[str, list[int]] = {}
+        for r in changes:
+            if r.load is not None:
+                replaced.setdefault(r.load, []).append(r.vehicle_type_id)
+        for load, vehicles in replaced.items():
+            parts.append(f"NOT ({LOAD_BATCH} = '{load}' AND vehicle_type_id IN ({', '.join(map(str, vehicles))}))")
+        return " AND ".join(parts)
+
+    def replace_facts(self, rows: DataFrame, outdated: set[tuple[str, int]], slices: DataFrame | None = None) -> None:
+        """Puts ``rows`` (with their ``load_batch``) in the place of the partitions
+        ``outdated`` (load and vehicle type), all at once. ``slices`` is kept with the
+        change (see ``latest_slices``)."""
+        change = uuid.uuid4().hex[:12]
+        load = F.concat(F.substring_index(LOAD_BATCH, CHANGE_MARK, 1), F.lit(CHANGE_MARK + change))
+        self.write_facts(rows.withColumn(LOAD_BATCH, load), None, refresh=False)
+        self._record_change(change, outdated, slices)
+
+    def keep_slices(self, slices: DataFrame) -> None:
+        """Stores ``slices`` as the latest without changing any fact."""
+        self._record_change(uuid.uuid4().hex[:12], set(), slices)
+
+    def _record_change(self, change: str, outdated: set[tuple[str, int]], slices: DataFrame | None) -> None:
+        if slices is not None:
+            slices.write.parquet(f"{self._marker_dir('slices')}/{change}")
+        number = max((r.number for r in self.changes()), default=0) + 1
+        start = (self.build_id(), number, change)
+        rows = [(*start, None, None, slices is not None), *((*start, load, vehicle, False) for load, vehicle in outdated)]
+        # One file, which appears as a whole or not at all.
+        self.spark.createDataFrame(rows, _CHANGE_SCHEMA).coalesce(1).write.json(f"{self._marker_dir('changes')}/{change}")
+        self.refresh("facts")
+
+    def latest_slices(self) -> DataFrame | None:
+        """The slices stored last since the build, if any."""
+        kept = [r.change for r in self.changes() if r.slices]
+        return self.spark.read.parquet(f"{self._marker_dir('slices')}/{kept[-1]}") if kept else None
 
     def table(self, name: str) -> DataFrame:
         """A table's current contents."""
@@ -115,14 +172,19 @@ class StoredWarehouse:
             f"CREATE TABLE {by_load} ({ddl}, `{LOAD_BATCH}` string) USING ORC "
             f"PARTITIONED BY (`{LOAD_BATCH}`, `vehicle_type_id`) LOCATION '{self.path(name)}'"
         )
-        cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS[name].fieldNames())
-        self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS SELECT {cols} FROM {by_load}")
+        self._show_current_facts()
+
+    def _show_current_facts(self) -> None:
+        cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS["facts"].fieldNames())
+        by_load, view = self.qualified("facts_by_load"), self.qualified("facts")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {by_load} WHERE {self.current_facts()}")
 
     def refresh(self, name: str) -> None:
         if self.database:
             target = self.qualified(name + "_by_load" if name == "facts" else name)
             if name == "facts":
                 self.spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+                self._show_current_facts()
             self.spark.sql(f"REFRESH TABLE {target}")
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:

@@ -60,6 +60,7 @@ CASES = {
     "weather_match_rate_by_month": (jobs.weather_match_rate_by_month, Q.WEATHER_MATCH_RATE_BY_MONTH_SQL),
     "count_point_coverage": (jobs.count_point_coverage, Q.COUNT_POINT_COVERAGE_SQL),
     "weather_effect_by_year": (jobs.weather_effect_by_year, A.WEATHER_EFFECT_BY_YEAR_SQL),
+    "reconcile_counts_with_facts": (jobs.reconcile_counts_with_facts, W.RECONCILED_COUNTS_SQL),
     "late_count_report": (jobs.streaming_late_count_report, Q.LATE_COUNT_REPORT_SQL),
     "approx_heavy_roads": (jobs.approx_heavy_roads, A.HEAVY_ROADS_SQL),
     "dimension_key_audit": (jobs.dimension_key_audit, W.DIMENSION_KEY_AUDIT_SQL),
