@@ -3,23 +3,31 @@
 Card numbers, phone numbers, social security numbers, IPv4 addresses, dates and e-mail
 addresses are validated where their format allows it and replaced by other values of the
 same format. A value is permuted by a keyed Feistel network over the range of its format,
-so equal values get equal pseudonyms in every document and different ones stay apart."""
+so equal values get equal pseudonyms in every document and different ones stay apart.
+E-mail addresses and other countries' phone numbers vary in shape; there the network
+works on their letters and digits."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_SETTING = "starhouse.pseudonyms.key"
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = "1900-01-01", "2099-12-31"
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms, from the setting ``starhouse.pseudonyms.key``."""
-    return spark.conf.get("starhouse.pseudonyms.key", "starhouse")
+    """The secret of the pseudonyms, from the setting ``starhouse.pseudonyms.key``. A
+    session without one draws its own: nobody else can compute its pseudonyms, and they
+    link values within this session only."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def keyed(value: Column, key: str, label: str, size: Column | int) -> Column:
@@ -196,28 +204,56 @@ def date(value: Column, key: str) -> Column:
     return result
 
 
-def email(value: Column, key: str) -> Column:
-    """Letters and digits of the local part and of the domain's first label are replaced
-    by others of their kind, drawn with a keyed digest of the whole address."""
-    seed = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 512)
-    hidden = F.length(F.regexp_extract(value, r"^[^@]*@[^.]*", 0))
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+
+
+def shuffled(text: Column, context: Column, key: str, label: str) -> Column:
+    """``text`` with every letter and digit replaced by one of its kind: a permutation of
+    all texts of that shape, and of their small letters alike.
+
+    The characters at even and at odd places are shifted in turn, each half by keyed
+    digits drawn from the other half and from ``context``, which does not change."""
+    small = F.filter(F.split(F.lower(text), ""), lambda c: c != "")
+    number = lambda c: (
+        F.when(c.rlike("[a-z]"), F.struct((F.instr(F.lit(LETTERS), c) - 1).cast("long").alias("n"), F.lit(26).alias("of")))
+        .when(c.rlike("[0-9]"), F.struct(c.cast("long").alias("n"), F.lit(10).alias("of")))
+        .otherwise(F.struct(F.lit(0).cast("long").alias("n"), F.lit(1).alias("of")))
+    )
 
-    def written(digest: Column) -> Column:
-        def letter(i: Column) -> Column:
-            c = F.substring(value, i, F.lit(1))
-            draw = F.conv(F.substring(F.concat(digest, digest), F.pmod(i * 3, F.lit(120)) + 1, F.lit(6)), 16, 10).cast("long")
-            kind = lambda chars: F.substring(F.lit(chars), (F.pmod(draw, F.lit(len(chars))) + 1).cast("int"), F.lit(1))
-            return (
-                F.when(i > hidden, c)
-                .when(c.rlike("[a-z]"), kind("abcdefghijklmnopqrstuvwxyz"))
-                .when(c.rlike("[A-Z]"), kind("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-                .when(c.rlike("[0-9]"), kind("0123456789"))
-                .otherwise(c)
-            )
+    def turned(numbers: Column, turn: Column) -> Column:
+        moves = lambda i: F.pmod(i + turn, F.lit(2)) == 0
+        others = F.array_join(F.transform(numbers, lambda x, i: F.when(moves(i), F.lit("")).otherwise(x["n"].cast("string"))), ",")
+        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(label), turn.cast("string"), context, others), 512)
+        drawn = lambda digits, i: F.conv(F.substring(digits, (F.pmod(i * 5, F.lit(121)) + 1).cast("int"), F.lit(8)), 16, 10).cast("long")
+        shift = lambda digits: F.transform(
+            numbers, lambda x, i: F.struct(F.when(moves(i), F.pmod(x["n"] + drawn(digits, i), x["of"])).otherwise(x["n"]).alias("n"), x["of"].alias("of"))
+        )
+        return let(digest, shift)
+
+    mixed = F.aggregate(F.array(*[F.lit(i) for i in range(6)]), F.transform(small, number), turned)
+    written = lambda x, c: (
+        F.when(x["of"] == 1, c)
+        .when(x["of"] == 10, x["n"].cast("string"))
+        .when(c.rlike("[A-Z]"), F.upper(F.substring(F.lit(LETTERS), (x["n"] + 1).cast("int"), F.lit(1))))
+        .otherwise(F.substring(F.lit(LETTERS), (x["n"] + 1).cast("int"), F.lit(1)))
+    )
+    return F.array_join(F.zip_with(mixed, F.filter(F.split(text, ""), lambda c: c != ""), written), "")
+
+
+def email(value: Column, key: str) -> Column:
+    """The local part and the domain's first label are permuted, the rest of the domain
+    stays. Capital letters make no difference."""
+    shown = F.regexp_extract(value, r"^[^@]*@[^.]*(.*)$", 1)
+    hidden = F.substring(value, F.lit(1), F.length(value) - F.length(shown))
+    return F.concat(shuffled(hidden, F.lower(shown), key, "email"), shown)
 
-        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), letter), "")
 
-    return let(seed, written)
+def other_phone(value: Column, key: str) -> Column:
+    """Numbers of other countries, and those without separators, keep their first digits
+    (the country code, or the leading zero) and their separators."""
+    start = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\+\d\d|0)?", 0)
+    rest = F.substring(value, F.length(start) + 1, F.length(value))
+    return F.concat(start, shuffled(rest, start, key, "phone"))
 
 
 @dataclass(frozen=True)
@@ -231,9 +267,14 @@ class Kind:
 
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 KINDS = (
-    Kind("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", email),
+    Kind("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?=[A-Za-z0-9.-]*\.[A-Za-z]{2})[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+", email),
     Kind("ip", rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)", address),
     Kind("phone", r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", phone),
+    Kind(
+        "other phone",
+        r"(?<![\w+.-])(?:\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,5}\)?){2,5}|0\d{2,4}[ -]\d{3,4}[ -]?\d{3,4}|[2-9]\d{9})(?![\w-])",
+        other_phone,
+    ),
     Kind("ssn", r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])", social_security),
     Kind("date", r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!(?!T\d\d)[\w/-])", date),
     Kind("card", r"(?<![\w-])[1-9](?:[ -]?\d){12,18}(?![\w-])", card),
@@ -247,8 +288,10 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     The text is cut at its findings, each finding is rewritten by the first kind whose
     whole pattern it matches, and the pieces are joined again. Findings that fail their
     kind's check (a card number's check digit, a day that does not exist) stay as they
-    are. A null text stays null, an empty one empty. Whoever holds ``key`` can recompute
-    the pseudonyms, so it should be kept secret."""
+    are. Findings may be of any length. A null text stays null, an empty one empty. Whoever holds ``key`` can recompute
+    the pseudonyms, so it must be secret and not empty."""
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     # All kinds but e-mail addresses start with one of few characters, which is tested first.
     anything = f"{KINDS[0].pattern}|(?=[0-9+(])(?:{'|'.join(k.pattern for k in KINDS[1:])})"
 

@@ -88,3 +88,43 @@ def test_dates_with_the_day_first_or_a_time_are_hidden(spark):
     assert re.fullmatch(r"born (1[3-9]|2\d|3[01])/\d\d/\d{4}\.", got[0]) and got[0] != texts[0]
     assert re.fullmatch(r"at \d{4}-\d\d-\d\dT10:00 sharp", got[1]) and got[1] != texts[1]
     assert got[2:] == texts[2:]
+
+
+def test_addresses_of_any_length_are_hidden(spark):
+    long = "x@" + "a." * 5000 + "com"
+    texts = [long, "a" * 3000 + "@b.org", f"mail ann@b.com, or root@x.y.com. {'a@' * 3000}"]
+    got = [r["text"] for r in pseudonyms.with_pseudonyms(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert got[0] != long and got[0][3:] == long[3:] and len(got[1]) == len(texts[1])
+    assert re.fullmatch(r"mail [a-z]{3}@[a-z]\.com, or [a-z]{4}@[a-z]\.y\.com\. (a@){3000}", got[2])
+
+
+def test_short_addresses_stay_apart(spark):
+    names = [f"{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "01234567"] + list("abcdefghijklmnopqrstuvwxyz")
+    rows = pseudonyms.with_pseudonyms(documents(spark, [f"{n}@x.org" for n in names] + ["AB7@X.org", "ab7@x.org"]), "k").orderBy("doc_id").collect()
+    got = [r["text"] for r in rows]
+    assert len(set(got[:-2])) == len(names)
+    assert got[-2].lower() == got[-1] and got[-2][:2].isupper()
+
+
+def test_phone_numbers_of_other_countries_are_hidden(spark):
+    numbers = ["+44 20 7946 0958", "+442079460958", "020 7946 0958", "01632 960123", "5551234567", "+49 (0)30 901820"]
+    got = [r["text"] for r in pseudonyms.with_pseudonyms(documents(spark, numbers), "k").orderBy("doc_id").collect()]
+    for old, new in zip(numbers, got):
+        assert new != old and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+        assert new.startswith(old[:3] if old[0] == "+" else old[0] if old[0] == "0" else "")
+
+
+def test_whole_texts_equal_a_rewrite_value_by_value(spark):
+    """Every finding in a long text gets the pseudonym that it gets on its own."""
+    values = [*FORMATS, "+44 20 7946 0958", "b@c.de", "078-05-1120"]
+    alone = [r["text"] for r in pseudonyms.with_pseudonyms(documents(spark, values), "k").orderBy("doc_id").collect()]
+    order = [i * 7 % len(values) for i in range(300)]
+    text = "".join(f"no {i} é {values[i]} ; " for i in order)
+    got = pseudonyms.with_pseudonyms(documents(spark, [text]), "k").first()["text"]
+    assert got == "".join(f"no {i} é {alone[i]} ; " for i in order)
+
+
+def test_key_is_needed_and_drawn_once_for_a_session(spark):
+    with pytest.raises(ValueError):
+        pseudonyms.with_pseudonyms(documents(spark, ["a"]), "")
+    assert pseudonyms.session_key(spark) == pseudonyms.session_key(spark) != ""
