@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.common import pieces
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.DOTALL)
+# A quote opens a value only right after ``=``.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>?", re.DOTALL
+)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
@@ -62,6 +65,7 @@ class Node:
     depth: int
     words: tuple[int, ...] = ()
     attributes: str = ""
+    edge: int = 0  # nearest block or option around the node's text, itself included
     parts: list[tuple[int, str]] = field(default_factory=list)  # position on the page, text
 
 
@@ -69,6 +73,13 @@ def parse(page: str) -> list[Node]:
     """Element nodes in page order, parents first. Text belongs to its nearest element."""
     nodes, at, position = [Node("#page", -1, 0)], 0, 0
     current = 0
+    opened: dict[str, list[int]] = {}  # elements around the current place, by tag
+
+    def leave(outer: int) -> None:
+        nonlocal current
+        while current != outer:
+            opened[nodes[current].tag].pop()
+            current = nodes[current].parent
 
     def text(raw: str) -> None:
         nonlocal position
@@ -83,23 +94,21 @@ def parse(page: str) -> list[Node]:
         if not tag:
             continue
         if found[1]:
-            walk = current
-            while walk > 0 and nodes[walk].tag != tag:
-                # A closing tag of a paragraph never ends the block around it.
-                walk = 0 if tag not in BLOCK and nodes[walk].tag in BLOCK else nodes[walk].parent
-            if walk > 0:
-                current = nodes[walk].parent
+            around = opened.get(tag)
+            # The closing tag of an inline element never ends the block around it.
+            if around and (tag in BLOCK or around[-1] >= nodes[current].edge):
+                leave(nodes[around[-1]].parent)
+            continue
+        if tag == "wbr":  # only a place where a long word may be broken
             continue
         if tag in VOID:
             position += 1
             nodes[current].parts.append((position, " "))
             continue
         if tag in BLOCK or tag in CLOSES:
-            walk, ends = current, CLOSES.get(tag, frozenset(["p"]))
-            while walk > 0 and (nodes[walk].tag in ends or nodes[walk].tag not in BLOCK):
-                if nodes[walk].tag in ends:
-                    current = nodes[walk].parent
-                walk = nodes[walk].parent
+            ends = CLOSES.get(tag, frozenset(["p"]))
+            while nodes[edge := nodes[current].edge].tag in ends:
+                leave(nodes[edge].parent)
         words = []
         for attribute in ATTRIBUTE.finditer(found[3]):
             value = attribute[2] or attribute[3] or attribute[4] or ""
@@ -109,6 +118,8 @@ def parse(page: str) -> list[Node]:
             end = re.compile(rf"</{re.escape(tag)}\s*>?", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         else:
+            opened.setdefault(tag, []).append(len(nodes) - 1)
+            nodes[-1].edge = len(nodes) - 1 if tag in BLOCK or tag == "option" else nodes[current].edge
             current = len(nodes) - 1
     text(page[at:])
     return nodes

@@ -53,3 +53,15 @@ def test_odd_pages(spark, model):
     assert len(got) == len(odd) and all(r["text"] is not None for r in got) and [r["text"] for r in got[:2]] == ["", ""]
     assert pages.extracted(source.limit(0), model).collect() == []
     assert pages.fit(source.limit(0)) == []
+
+
+def test_quotes_and_word_breaks_lose_no_text():
+    parts = lambda page: [t for node in pages.parse(page) for _, t in node.parts]
+    assert parts("<p data-x=don't>Hello world</p><p>It isn't lost</p><p class=\"a\"b'>End</p>") == ["Hello world", "It isn't lost", "End"]
+    assert parts("<p title='a > b'>super<wbr>cali</p>") == ["super", "cali"]
+
+
+def test_unclosed_tags_are_read_in_linear_time():
+    """Made-up broken markup: a parser that walked up all open tags would take minutes."""
+    for unit in ("<b>x</i>", "</p><b>", "<b>x<p>", "<i><div><b></i>"):
+        assert len(pages.parse(unit * 50_000)) > 50_000
