@@ -8,6 +8,7 @@ the text repeats add little; random keys add nearly all of their information."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -79,21 +80,28 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, str]], meter: NoveltyMeter) -> list[tuple[int, int, str]]:
-    """Incompressible values within ``REACH`` characters after a sensitive word that no
-    other finding covers."""
-    found: dict[int, tuple[int, int, str]] = {}
-    for word in SENSITIVE.finditer(text):
-        # A value that begins within reach is taken whole, however long it is.
-        for value in VALUE.finditer(text, word.end()):
-            start, end = value.span()
-            if start > word.end() + REACH:
-                break
-            if start in found or any(a < end and start < b for a, b, _ in known):
-                continue
-            before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-            if meter.novelty(before, value[0], after) >= NOVELTY:
-                found[start] = (start, end, "novel")
-    return [*found.values()]
+    """Incompressible values within ``REACH`` characters of a sensitive word, before or
+    after it, that no other finding covers."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    begins = [a for a, _ in words]
+    covered = sorted((a, b) for a, b, _ in known)
+    found, at = [], 0
+    for value in VALUE.finditer(text):
+        start, end = value.span()
+        # The last sensitive word before the value and the first one after it decide.
+        following = bisect_left(begins, start)
+        after_word = following and start <= words[following - 1][1] + REACH
+        before_word = following < len(words) and begins[following] <= end + REACH
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        if not (after_word or before_word) or (at < len(covered) and covered[at][0] < end):
+            continue
+        before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+        if meter.novelty(before, value[0], after) >= NOVELTY:
+            found.append((start, end, "novel"))
+    return found
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
