@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from starhouse.plans import analyses, approximate, dimensions, facts, incremental, modelling, quality, warehouse, weather
+from starhouse.plans import analyses, approximate, dimensions, facts, incremental, modelling, quality, uncertainty, warehouse, weather
 from starhouse.operators.intervals import interval_join
 from starhouse.schemas import AUTHORITY as AUTHORITY_COL
 from starhouse.session import scratch_path
@@ -401,3 +401,10 @@ def reconcile_counts_with_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many delivered vehicles were stored once, stored repeatedly or lost, and why."""
     counts = read_count_shards(spark, raw_dir)
     return quality.reconcile_counts_with_facts(counts, known_weather_intervals(spark, raw_dir), dimensions.date_dimension(counts))
+
+
+def weather_effect_confidence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The monthly weather effect with a 95% interval for the choice of count points."""
+    raw, wh = load_raw(spark, raw_dir), _wh(spark, raw_dir)
+    found = warehouse.facts_of(raw.counts, raw.weather_log, wh, carry=("count_point_id",))
+    return uncertainty.weather_effect_confidence(analyses.weather_mix(wh, "month", facts=found).select("count_point_id", "month", "weather_category", "vehicle_type_category", "count"))

@@ -36,10 +36,12 @@ def _locations(wh) -> DataFrame:
     return F.broadcast(wh.table("w_location").select(AUTHORITY, "region_name"))
 
 
-def weather_mix(wh, key: str, sample: tuple[float, int] | None = None) -> DataFrame:
+def weather_mix(wh, key: str, sample: tuple[float, int] | None = None, facts: DataFrame | None = None) -> DataFrame:
     """Facts of vehicle categories L and M with their weather category and the
-    w_date column ``key``; ``sample`` (fraction, seed) keeps a Bernoulli sample."""
-    facts = wh.table("facts").select("date_id", "weather_id", "vehicle_type_id", "count")
+    w_date column ``key``; ``sample`` (fraction, seed) keeps a Bernoulli sample. ``facts``
+    replaces the stored ones, and keeps its further columns."""
+    if facts is None:
+        facts = wh.table("facts").select("date_id", "weather_id", "vehicle_type_id", "count")
     if sample is not None:
         facts = facts.sample(fraction=sample[0], seed=sample[1])
     vehicles = _vehicles(wh, "vehicle_type_category").where(F.col("vehicle_type_category").isin(*CATEGORY_PAIR))

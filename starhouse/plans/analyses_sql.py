@@ -309,3 +309,19 @@ WHERE ul.weather_category = 'unfavorable' AND ul.vehicle_type_category = 'L'
 ORDER BY 1, 2
 """
 )
+
+# Sums behind the published analyses, without the facts of one shard's counts of one year.
+REMAINING_SUMS_SQL = warehouse_query(
+    ", parts AS ("
+    + " UNION ALL ".join(
+        f"SELECT local_authority_ons_code, date_id, weather_id, '{v}' AS vehicle_type_name, {v} AS count FROM matched "
+        f"WHERE {v} > 0 AND NOT (shard = 'scotland' AND year(count_date) = 2011)"
+        for v in VEHICLE_COLUMNS
+    )
+    + """)
+SELECT local_authority_ons_code, year, month, weather_category, vehicle_type_name,
+       count(*) AS fact_rows, CAST(sum(count) AS BIGINT) AS total_count
+FROM parts JOIN w_date USING (date_id) JOIN w_weather USING (weather_id)
+GROUP BY ALL
+"""
+)

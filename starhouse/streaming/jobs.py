@@ -29,8 +29,7 @@ from starhouse.operators.intervals import (
     neighbours_within,
     with_bucket_columns,
 )
-from starhouse.operators.measures import ratio_of_ratios
-from starhouse.plans.analyses import CATEGORY_PAIR, WEATHER_PAIR
+from starhouse.plans import kept_sums
 from starhouse.plans.facts import build_facts
 from starhouse.plans.incremental import new_members
 from starhouse.plans.quality import positive_sum
@@ -128,39 +127,30 @@ def start_fact_stream(
 def start_weather_effect_stream(
     facts_dir: str, wh: StoredWarehouse, out_dir: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keeps the sums behind the monthly weather effect current as facts files
-    appear in ``facts_dir`` (the fact table's folder). The sums per month, weather
-    category and vehicle category are a small stateful aggregate; each micro-batch
-    publishes the whole set. Read the result with ``weather_effect_from_sums``."""
+    """Keeps the sums behind the monthly weather effect current as facts files appear in
+    ``facts_dir`` (the fact table's folder).
+
+    New files only tell which loads have changed. Each of these is summed anew from the
+    facts it now holds, in place of its earlier sums, so a load that was written twice, or
+    a micro-batch that is replayed, counts once. Read the result with
+    ``weather_effect_from_sums``."""
     spark = wh.spark
     schema = T.StructType(TABLE_SCHEMAS["facts"].fields + [T.StructField(LOAD_BATCH, T.StringType())])
-    facts = spark.readStream.schema(schema).option("basePath", facts_dir).orc(facts_dir)
-    vehicles = F.broadcast(wh.table("w_vehicle_type").select("vehicle_type_id", "vehicle_type_category"))
-    sums = (
-        facts.join(vehicles, "vehicle_type_id")
-        .join(wh.table("w_weather").select("weather_id", "weather_category"), "weather_id")
-        .join(wh.table("w_date").select("date_id", "month"), "date_id")
-        .groupBy("month", "weather_category", "vehicle_type_category")
-        .agg(F.sum("count").alias("sum_count"))
-    )
+    # A load that is written again removes its earlier files, which may be waiting here.
+    files = spark.readStream.schema(schema).option("basePath", facts_dir).option("ignoreMissingFiles", True)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{int(batch_id):012d}")
-        spark.createDataFrame([(int(batch_id),)], "latest long").write.mode("overwrite").json(f"{out_dir}/_latest")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # The loads of one micro-batch: a few names from the folders of its files.
+        loads = [r[0] for r in batch.select(LOAD_BATCH).distinct().collect()]
+        facts = wh.table_with_loads().where(F.col(LOAD_BATCH).isin(loads)).withColumn(kept_sums.DELIVERY, F.col(LOAD_BATCH))
+        kept_sums.keep(kept_sums.delivery_sums(facts, wh), out_dir)
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(files.orc(facts_dir), update, checkpoint, available_now)
 
 
-def weather_effect_from_sums(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The monthly weather ratio of ratios from the latest published sums."""
-    latest = spark.read.json(f"{out_dir}/_latest").first().latest
-    sums = spark.read.parquet(f"{out_dir}/{int(latest):012d}")
-    out = ratio_of_ratios(
-        sums, ["month"], "weather_category", WEATHER_PAIR, "vehicle_type_category", CATEGORY_PAIR, "sum_count"
-    )
-    return out.orderBy("month")
+def weather_effect_from_sums(wh: StoredWarehouse, out_dir: str) -> DataFrame:
+    """The monthly weather ratio of ratios from the sums kept in ``out_dir``."""
+    return kept_sums.weather_effect_by_month(kept_sums.total_sums(wh.spark, out_dir), wh)
 
 
 # Count rows.
