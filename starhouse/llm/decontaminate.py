@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.common import pieces, utf8
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20  # a search structure takes some 60 times as much in every worker
 FILTER_BITS = 22
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -193,9 +193,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Attent
     return train(features.astype(float), owner, label.astype(float))
 
 
-def scored(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
-    """``docs`` with a column ``quality_score`` from 0 to 1 from the whole text. Null and
-    empty texts are scored as one empty passage. Without a model every score is 0.5."""
+def scored(docs: DataFrame, model: AttentionModel | None, score_col: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``score_col`` from 0 to 1 from the whole text; a column of
+    that name is replaced. Null and empty texts are scored as one empty passage, repeated
+    rows alike. Without a model every score is 0.5."""
+    docs = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -204,7 +206,7 @@ def scored(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
             else:
                 features, owner = encode(*utf8(batch.column("text")))
                 score = model.score(features, owner, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], [*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], [*batch.schema.names, score_col])
 
-    schema = StructType([*docs.schema.fields, StructField("quality_score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField(score_col, DoubleType())])
     return docs.mapInArrow(run, schema)

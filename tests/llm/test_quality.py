@@ -57,3 +57,9 @@ def test_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, label int")
     assert quality.fit(documents(spark, ["a"]), labels) is None
     assert quality.scored(documents(spark, ["a"]), None).first()["quality_score"] == 0.5
+
+
+def test_a_column_named_like_the_score(spark):
+    docs = spark.createDataFrame([("a", 7)], "text string, quality_score int")
+    assert [tuple(r) for r in quality.scored(docs, None).collect()] == [("a", 0.5)]
+    assert [tuple(r) for r in quality.scored(docs, None, "other").collect()] == [("a", 7, 0.5)]
