@@ -16,7 +16,10 @@ from starhouse.llm.common import stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.scored(docs, model).where(F.col("quality_score") >= quality.THRESHOLD).drop("quality_score")
+    score = "quality_score"
+    while score in map(str.lower, docs.columns):
+        score += "_"
+    return quality.scored(docs, model, score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
