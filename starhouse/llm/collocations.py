@@ -29,7 +29,7 @@ MOST_WORDS = 5
 NO_LANGUAGE = "und"
 
 SLOT_BITS = 25  # size of the table that rules out rare branches
-CHUNKS = 64
+CHUNKS = 1024
 HELD_LEAVES = 300_000  # leaves that a task adds up before it sends them on
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
