@@ -116,15 +116,17 @@ CSV_OPTIONS = {
 _NULL_MARK = "\u0000null\u0000"
 
 
-def csv_text(spark: SparkSession, path: str) -> DataFrame:
+def csv_text(spark: SparkSession, path: str, line_ends: bool | None = None) -> DataFrame:
     """A headed CSV file (or folder of parts with the same header) with every column as
     text, exactly as written: outer spaces stay, and null differs from an empty text.
 
-    Files are divided among tasks unless a quoted value holds a line end, which shows as
-    a line with an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    broken = bool(spark.read.text(path).where(quotes % 2 == 1).head(1))
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", broken).option("nullValue", _NULL_MARK)
+    Files are divided among tasks unless ``line_ends`` says that a quoted value may hold a
+    line end. By default this is looked up first: it shows as a line with an odd number of
+    quotes."""
+    if line_ends is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        line_ends = bool(spark.read.text(path).where(quotes % 2 == 1).head(1))
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", line_ends).option("nullValue", _NULL_MARK)
     return reader.option("enforceSchema", "false").csv(path)
 
 
