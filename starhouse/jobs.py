@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from starhouse.plans import analyses, approximate, dimensions, facts, incremental, modelling, quality, uncertainty, warehouse, weather
+from starhouse.plans import analyses, approximate, dimensions, facts, incremental, modelling, quality, regional_weather, site_index, uncertainty, warehouse, weather
 from starhouse.operators.intervals import interval_join
 from starhouse.schemas import AUTHORITY as AUTHORITY_COL
 from starhouse.session import scratch_path
@@ -408,3 +408,17 @@ def weather_effect_confidence(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw, wh = load_raw(spark, raw_dir), _wh(spark, raw_dir)
     found = warehouse.facts_of(raw.counts, raw.weather_log, wh, carry=("count_point_id",))
     return uncertainty.weather_effect_confidence(analyses.weather_mix(wh, "month", facts=found).select("count_point_id", "month", "weather_category", "vehicle_type_category", "count"))
+
+
+def same_site_traffic_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly traffic index per region and vehicle type over sites counted in both years."""
+    raw = load_raw(spark, raw_dir)
+    return site_index.same_site_traffic_index(latest_count_revisions(spark, raw_dir), dimensions.location_dimension(raw.regions, raw.authorities))
+
+
+def regional_weather_for_lost_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The counts without weather of their own, with the prevailing weather of their region."""
+    raw = load_raw(spark, raw_dir)
+    return regional_weather.regional_weather_for_lost_counts(
+        read_count_shards(spark, raw_dir), known_weather_intervals(spark, raw_dir), dimensions.location_dimension(raw.regions, raw.authorities)
+    )

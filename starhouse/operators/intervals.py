@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
 
-# Bucket of rows whose time is null: sorts before every real bucket.
+# Bucket of rows whose time is null: sorts before every real bucket. Where such rows need
+# not stay together, they are spread over this many buckets from there on.
 _NULL_BUCKET = -(2**62)
+_NULL_SLICES = 1024
 
 
 def _bucket_of(time: Column, width: int) -> Column:
@@ -84,23 +86,48 @@ def neighbour_times(
     df: DataFrame,
     key: str,
     time: str,
-    tie_break: list[Column],
+    tie_break: list[str],
     prev_col: str = "prev_timestamp",
     next_col: str = "next_timestamp",
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Adds the previous and next row's ``time`` within each ``key``.
 
-    Rows of a key are ordered by ``time`` (nulls first) and then ``tie_break``; the
-    first row has a null previous time and the last a null next time. A null key is
-    a group of its own. The result equals ``lag``/``lead`` over a window partitioned
-    by ``key`` alone, but each task only sorts one (key, bucket) slice."""
+    Rows of a key are ordered by ``time`` and then the columns ``tie_break``, ascending
+    with nulls first; the first row has a null previous time and the last a null next
+    time. A null key is a group of its own. The result equals ``lag``/``lead`` over a
+    window partitioned by ``key`` alone, but each task only sorts one (key, bucket) slice.
+
+    Of a key's rows without a time, only the last has a neighbour with one: the key's
+    first time. So they need no common order, and any number of them is spread over
+    many slices by a hash."""
+    order = F.struct(*tie_break)
+    slices = F.lit(_NULL_BUCKET) + F.pmod(F.xxhash64(*tie_break), F.lit(_NULL_SLICES))
+    placed = with_bucket_columns(df, key, time, bucket_seconds)
+    placed = placed.withColumn(BUCKET, F.when(F.col(time).isNull(), slices).otherwise(F.col(BUCKET)))
     # One shuffle by (key, bucket). The per-bucket summary, the join back and the
     # window all keep that partitioning, so the input is read and moved once.
-    rows = with_bucket_columns(df, key, time, bucket_seconds).repartition(KEY_VALUE, KEY_NULL, BUCKET)
+    rows = placed.repartition(KEY_VALUE, KEY_NULL, BUCKET)
     # Small: one row per key and bucket, bounded by keys x time span / bucket width.
-    neighbours = bucket_neighbours(bucket_summary(rows, time))
-    return neighbours_within(rows, neighbours, df.columns, time, tie_break, prev_col, next_col)
+    summary = rows.groupBy(KEY_VALUE, KEY_NULL, BUCKET).agg(
+        F.min(time).alias("_nb_first"),
+        F.max(time).alias("_nb_last"),
+        F.max(F.when(F.col(time).isNull(), order)).alias("_nb_unplaced"),
+    )
+    of_key = Window.partitionBy(KEY_VALUE, KEY_NULL)
+    in_order = of_key.orderBy(BUCKET)
+    last_unplaced = F.col("_nb_unplaced") == F.max("_nb_unplaced").over(of_key)
+    neighbours = summary.select(
+        KEY_VALUE,
+        KEY_NULL,
+        BUCKET,
+        F.lag("_nb_last").over(in_order).alias("_nb_before"),
+        F.when(F.col("_nb_unplaced").isNull(), F.lead("_nb_first").over(in_order))
+        .when(last_unplaced, F.min("_nb_first").over(of_key))
+        .alias("_nb_after"),
+    )
+    ties = [F.col(c).asc_nulls_first() for c in tie_break]
+    return neighbours_within(rows, neighbours, df.columns, time, ties, prev_col, next_col)
 
 
 def midpoint_bounds(t: str, prev: str, nxt: str) -> tuple[Column, Column]:

@@ -3,7 +3,7 @@ back together where the Spark plans use conditional sums and windows."""
 
 from __future__ import annotations
 
-from starhouse.plans.warehouse_sql import warehouse_query
+from starhouse.plans.warehouse_sql import REVISED_CTES, warehouse_query
 from starhouse.schemas import VEHICLE_COLUMNS
 
 
@@ -325,3 +325,32 @@ FROM parts JOIN w_date USING (date_id) JOIN w_weather USING (weather_id)
 GROUP BY ALL
 """
 )
+
+_SITE_HOURS = "\n    UNION ALL\n".join(
+    f"""    SELECT l.region_name, c.count_point_id, c.hour, CAST(year(CAST(c.count_date AS DATE)) AS INT) AS year,
+           '{v}' AS vehicle_type_name, avg(c.{v}) AS mean
+    FROM latest_counts c
+    JOIN (SELECT DISTINCT local_authority_ons_code, region_name FROM w_location WHERE region_name IS NOT NULL) l
+      USING (local_authority_ons_code)
+    WHERE c.{v} >= 0 AND c.hour IS NOT NULL AND c.count_date IS NOT NULL
+    GROUP BY ALL"""
+    for v in VEHICLE_COLUMNS
+)
+
+SAME_SITE_TRAFFIC_INDEX_SQL = f"""{REVISED_CTES},
+site_hours AS (
+{_SITE_HOURS}
+),
+ratios AS (
+    SELECT region_name, vehicle_type_name, a.year, sum(a.mean) / sum(b.mean) AS year_ratio, count(*) AS site_hours
+    FROM site_hours a JOIN site_hours b USING (region_name, vehicle_type_name, count_point_id, hour)
+    WHERE a.year = b.year + 1 AND a.year > 2010
+    GROUP BY ALL
+    HAVING sum(b.mean) > 0
+)
+SELECT region_name, vehicle_type_name, r.year, r.year_ratio, product(e.year_ratio) AS traffic_index, r.site_hours
+FROM ratios r JOIN ratios e USING (region_name, vehicle_type_name)
+WHERE e.year <= r.year
+GROUP BY ALL
+HAVING count(*) = r.year - 2010
+"""

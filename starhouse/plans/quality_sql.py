@@ -3,7 +3,7 @@ raw tables."""
 
 from __future__ import annotations
 
-from starhouse.plans.warehouse_sql import warehouse_query
+from starhouse.plans.warehouse_sql import WAREHOUSE_CTES, warehouse_query
 from starhouse.schemas import RAW_COUNT_COLUMNS, VEHICLE_COLUMNS
 
 _POSITIVE = " + ".join(f"CASE WHEN {c} > 0 THEN {c} ELSE 0 END" for c in VEHICLE_COLUMNS)
@@ -181,3 +181,29 @@ SELECT count_point_id, CAST(year(count_date) AS INT) AS year, count(*) AS days,
        CAST(sum(l - f + 1) AS BIGINT) AS expected_hours, CAST(sum(h) AS DOUBLE) / sum(l - f + 1) AS coverage
 FROM d GROUP BY 1, 2
 """
+
+REGIONAL_WEATHER_FOR_LOST_COUNTS_SQL = f"""{WAREHOUSE_CTES},
+lost AS (
+    SELECT count_point_id, local_authority_ons_code, unix_timestamp
+    FROM counts c
+    WHERE local_authority_ons_code IS NOT NULL AND unix_timestamp IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM known_intervals k
+        WHERE k.local_authority_ons_code = c.local_authority_ons_code AND c.unix_timestamp BETWEEN k.valid_from AND k.valid_to
+    )
+),
+votes AS (
+    SELECT m.local_authority_ons_code, m.unix_timestamp,
+           count(DISTINCT k.local_authority_ons_code) FILTER (k.weather_category = 'favorable') AS favorable,
+           count(DISTINCT k.local_authority_ons_code) FILTER (k.weather_category = 'unfavorable') AS unfavorable
+    FROM (SELECT DISTINCT local_authority_ons_code, unix_timestamp FROM lost) m
+    JOIN w_location own ON own.local_authority_ons_code = m.local_authority_ons_code
+    JOIN w_location other ON other.region_name = own.region_name AND other.local_authority_ons_code <> m.local_authority_ons_code
+    JOIN known_intervals k ON k.local_authority_ons_code = other.local_authority_ons_code
+         AND m.unix_timestamp BETWEEN k.valid_from AND k.valid_to
+    GROUP BY ALL
+)
+SELECT count_point_id, local_authority_ons_code, unix_timestamp,
+       coalesce(favorable, 0) AS favorable_authorities, coalesce(unfavorable, 0) AS unfavorable_authorities,
+       CASE WHEN favorable > unfavorable THEN 'favorable' WHEN favorable < unfavorable THEN 'unfavorable' END AS weather_category
+FROM lost LEFT JOIN votes USING (local_authority_ons_code, unix_timestamp)
+"""

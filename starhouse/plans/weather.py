@@ -59,7 +59,7 @@ def weather_validity_intervals(observations: DataFrame, bucket_seconds: int = DA
         observations,
         key=AUTHORITY,
         time="unix_timestamp",
-        tie_break=[F.col("condition").asc_nulls_first(), F.col("line_id").asc()],
+        tie_break=["condition", "line_id"],
         bucket_seconds=bucket_seconds,
     )
     low, high = midpoint_bounds("unix_timestamp", "prev_timestamp", "next_timestamp")

@@ -39,7 +39,10 @@ SOURCE_COLUMNS = tuple(f.name for f in SOURCE_FIELDS)
 # ``<load>~<change>``. They count, and the replaced partitions stop counting, when the
 # change's one small record is written; a stop before that leaves the old facts whole.
 CHANGE_MARK = "~"
-_CHANGE_SCHEMA = "build string, number int, change string, load string, vehicle_type_id bigint, slices boolean"
+_CHANGE_SCHEMA = "build string, number int, change string, load string, vehicle_type_id bigint, slices boolean, ordered boolean"
+
+# Facts per file of facts in order (see ``order_facts``).
+FACTS_PER_FILE = 1_000_000
 
 
 def _cast_to_table(df: DataFrame, name: str) -> DataFrame:
@@ -77,7 +80,44 @@ class StoredWarehouse:
     def table_with_loads(self, name: str = "facts") -> DataFrame:
         """The facts with their source columns and the ``load_batch`` that wrote each row."""
         schema = T.StructType(TABLE_SCHEMAS["facts"].fields + SOURCE_FIELDS + [T.StructField(LOAD_BATCH, T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.path(name)).orc(self.path(name)).where(self.current_facts())
+        rows = self.spark.read.schema(schema).option("basePath", self.path(name)).orc(self.path(name))
+        ordered = self.ordered_path()
+        if ordered:
+            rows = rows.unionByName(self.spark.read.schema(schema).orc(ordered))
+        return rows.where(self.current_facts())
+
+    def ordered_path(self) -> str | None:
+        """The folder of the facts that ``order_facts`` wrote last since the build, if any."""
+        made = [r.change for r in self.changes() if r.ordered]
+        return f"{self.root}/facts_ordered/{made[-1]}" if made else None
+
+    def order_facts(self, facts_per_file: int = FACTS_PER_FILE) -> str | None:
+        """Rewrites all facts into few files, ordered across them by authority and time,
+        and returns their folder (none if there are no facts).
+
+        A question about one authority and period then opens the few files, and in them
+        the stripes, whose ranges it meets. No file holds more than ``facts_per_file``
+        facts, and there are at most twice as many files as that requires. The new files
+        take the place of the old ones all at once; a stop before that changes nothing.
+        Later loads and revisions are stored beside them until the next rewrite."""
+        rows = self.table_with_loads()
+        held = {r[LOAD_BATCH]: r["count"] for r in rows.groupBy(LOAD_BATCH).count().collect()}
+        if not held:
+            return None
+        change = uuid.uuid4().hex[:12]
+        load = F.concat(F.substring_index(LOAD_BATCH, CHANGE_MARK, 1), F.lit(CHANGE_MARK + change))
+        times = self.table("w_date").select("date_id", "unix_timestamp")
+        # The further columns split the facts of one authority and hour, if they are many.
+        order = [TABLE_SCHEMAS["facts"].fieldNames()[0], "unix_timestamp", "road_name_id", "vehicle_type_id", "count_key"]
+        # A range with too many facts fills several files, each but its last one full: with
+        # one range per required file, that adds at most one file per range.
+        ranges = -(-sum(held.values()) // facts_per_file)
+        placed = rows.withColumn(LOAD_BATCH, load).join(times, "date_id", "left").repartitionByRange(ranges, *order)
+        out = placed.sortWithinPartitions(*order).select(*rows.columns)
+        path = f"{self.root}/facts_ordered/{change}"
+        out.write.option("maxRecordsPerFile", facts_per_file).orc(path)
+        self._record_change(change, {(load, None) for load in held}, None, ordered=True)
+        return path
 
     def changes(self) -> list:
         """The records of replaced facts since the last build, in order."""
@@ -94,9 +134,12 @@ class StoredWarehouse:
         made = ", ".join(f"'{c}'" for c in sorted({r.change for r in changes})) or "''"
         mark = f"'{CHANGE_MARK}'"
         parts = [f"(instr({LOAD_BATCH}, {mark}) = 0 OR substring_index({LOAD_BATCH}, {mark}, -1) IN ({made}))"]
+        whole = ", ".join(f"'{r.load}'" for r in changes if r.load is not None and r.vehicle_type_id is None)
+        if whole:
+            parts.append(f"{LOAD_BATCH} NOT IN ({whole})")
         replaced: dict[str, list[int]] = {}
         for r in changes:
-            if r.load is not None:
+            if r.vehicle_type_id is not None:
                 replaced.setdefault(r.load, []).append(r.vehicle_type_id)
         for load, vehicles in replaced.items():
             parts.append(f"NOT ({LOAD_BATCH} = '{load}' AND vehicle_type_id IN ({', '.join(map(str, vehicles))}))")
@@ -115,12 +158,15 @@ class StoredWarehouse:
         """Stores ``slices`` as the latest without changing any fact."""
         self._record_change(uuid.uuid4().hex[:12], set(), slices)
 
-    def _record_change(self, change: str, outdated: set[tuple[str, int]], slices: DataFrame | None) -> None:
+    def _record_change(
+        self, change: str, outdated: set[tuple[str, int | None]], slices: DataFrame | None, ordered: bool = False
+    ) -> None:
+        """Makes a change count. An outdated load without a vehicle type is outdated as a whole."""
         if slices is not None:
             slices.write.parquet(f"{self._marker_dir('slices')}/{change}")
         number = max((r.number for r in self.changes()), default=0) + 1
         start = (self.build_id(), number, change)
-        rows = [(*start, None, None, slices is not None), *((*start, load, vehicle, False) for load, vehicle in outdated)]
+        rows = [(*start, None, None, slices is not None, ordered), *((*start, load, vehicle, False, False) for load, vehicle in outdated)]
         # One file, which appears as a whole or not at all.
         self.spark.createDataFrame(rows, _CHANGE_SCHEMA).coalesce(1).write.json(f"{self._marker_dir('changes')}/{change}")
         self.refresh("facts")
@@ -177,7 +223,11 @@ class StoredWarehouse:
     def _show_current_facts(self) -> None:
         cols = ", ".join(f"`{c}`" for c in TABLE_SCHEMAS["facts"].fieldNames())
         by_load, view = self.qualified("facts_by_load"), self.qualified("facts")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {by_load} WHERE {self.current_facts()}")
+        current, ordered = self.current_facts(), self.ordered_path()
+        parts = [by_load, f"orc.`{ordered}`"] if ordered else [by_load]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS " + " UNION ALL ".join(f"SELECT {cols} FROM {part} WHERE {current}" for part in parts)
+        )
 
     def refresh(self, name: str) -> None:
         if self.database:
@@ -270,6 +320,14 @@ class StoredWarehouse:
             "overwrite"
         ).json(self._marker_dir("run"))
 
+    def is_complete(self) -> bool:
+        """Whether the last build of the tables ran to its end."""
+        try:
+            rows = self.spark.read.schema("item string, token string").json(self._marker_dir("run")).collect()
+        except AnalysisException:
+            return False
+        return any(r.item == "finished" for r in rows)
+
     def build_id(self) -> str:
         """The run that built the tables; loads recorded under another no longer count."""
         try:

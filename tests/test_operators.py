@@ -55,7 +55,7 @@ def test_neighbour_times_equals_sorted_lag_lead(spark, width):
     df = spark.createDataFrame(rows, "id int, k string, t bigint, c string")
     got = {
         r.id: (r.prev_timestamp, r.next_timestamp)
-        for r in neighbour_times(df, "k", "t", [F.col("c").asc_nulls_first(), F.col("id")], bucket_seconds=width).collect()
+        for r in neighbour_times(df, "k", "t", ["c", "id"], bucket_seconds=width).collect()
     }
     want = {}
     groups: dict = {}
@@ -68,6 +68,23 @@ def test_neighbour_times_equals_sorted_lag_lead(spark, width):
     assert got == want
 
 
+def test_rows_without_a_time_are_spread_over_all_tasks(spark):
+    """One key with many rows without a time: only the last of them has a next time."""
+    rows = spark.range(200_000).select(
+        F.lit("hot").alias("k"), F.when(F.col("id") < 3, F.col("id") * 100).alias("t"), (F.col("id") % 7).alias("c"), "id"
+    )
+    found = neighbour_times(rows, "k", "t", ["c", "id"]).withColumn("task", F.spark_partition_id())
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would merge partitions as small as these
+    spark.conf.set(merging, "false")
+    try:
+        per_task = [r["count"] for r in found.where("t IS NULL").groupBy("task").count().collect()]
+    finally:
+        spark.conf.set(merging, "true")
+    assert sum(per_task) == 199_997 and max(per_task) < 100_000
+    linked = found.where("t IS NULL AND (prev_timestamp IS NOT NULL OR next_timestamp IS NOT NULL)").collect()
+    assert [(r.c, r.id, r.prev_timestamp, r.next_timestamp) for r in linked] == [(6, 199_996, None, 0)]
+
+
 def test_unpivot_keeps_positive_values_only(spark):
     df = spark.createDataFrame(
         [(1, 3, 0, 120, None, -1)], "id int, pedal_cycles int, two int, cars_and_taxis int, buses int, lgvs int"

@@ -57,6 +57,8 @@ CASES = {
     "location_conflicts": (jobs.location_conflicts, Q.LOCATION_CONFLICTS_SQL),
     "weather_condition_holes": (jobs.weather_condition_holes, Q.WEATHER_CONDITION_HOLES_SQL),
     "weather_effect_by_road_category": (jobs.weather_effect_by_road_category, A.WEATHER_EFFECT_BY_ROAD_CATEGORY_SQL),
+    "same_site_traffic_index": (jobs.same_site_traffic_index, A.SAME_SITE_TRAFFIC_INDEX_SQL),
+    "regional_weather_for_lost_counts": (jobs.regional_weather_for_lost_counts, Q.REGIONAL_WEATHER_FOR_LOST_COUNTS_SQL),
     "weather_match_rate_by_month": (jobs.weather_match_rate_by_month, Q.WEATHER_MATCH_RATE_BY_MONTH_SQL),
     "count_point_coverage": (jobs.count_point_coverage, Q.COUNT_POINT_COVERAGE_SQL),
     "weather_effect_by_year": (jobs.weather_effect_by_year, A.WEATHER_EFFECT_BY_YEAR_SQL),
