@@ -237,15 +237,14 @@ def start_weather_intervals(
         # Conditions: new members only (ids depend on the text alone).
         known = _read_or_empty(spark, dim_dir, TABLE_SCHEMAS["w_weather"])
         materialize(new_members(known, weather_dimension(batch), "w_weather")).write.mode("append").parquet(dim_dir)
-        # Per-bucket summary: min and max are idempotent, so a replay changes nothing.
-        old = _read_or_empty(spark, summary_dir, None)
-        summary = bucket_summary(new, "unix_timestamp")
-        if old is not None:
-            summary = summary.unionByName(old).groupBy(KEY_VALUE, KEY_NULL, BUCKET).agg(
-                F.min("_nb_first").alias("_nb_first"), F.max("_nb_last").alias("_nb_last")
-            )
-        summary = materialize(summary)
-        summary.write.mode("overwrite").parquet(summary_dir)
+        # Each micro-batch adds the first and last times of its own buckets and rewrites no
+        # earlier ones, so a stop at any point loses none.
+        added = bucket_summary(new, "unix_timestamp")
+        _write_batch(added, summary_dir, batch_id)
+        parts = spark.read.schema(added.schema).parquet(summary_dir)
+        summary = materialize(
+            parts.groupBy(KEY_VALUE, KEY_NULL, BUCKET).agg(F.min("_nb_first").alias("_nb_first"), F.max("_nb_last").alias("_nb_last"))
+        )
         # Buckets to recompute: those with new rows and their neighbours.
         by_key = Window.partitionBy(KEY_VALUE, KEY_NULL).orderBy(BUCKET)
         around = summary.select(

@@ -79,3 +79,33 @@ def test_interval_stream_equals_batch_intervals(spark, raw_dir):
     stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     S.start_weather_intervals(stream, state, ckpt, available_now=True).awaitTermination()
     _bag_equal(S.maintained_known_intervals(spark, state), jobs.known_weather_intervals(spark, raw_dir))
+
+
+def test_interval_stream_stopped_at_any_write_equals_batch_intervals(spark, raw_dir, monkeypatch):
+    log = raw_table(spark, raw_dir, "weather_log")
+    src, state, ckpt = (scratch_path(spark, p) for p in ("test-stop-src", "test-stop-state", "test-stop-ckpt"))
+    _pieces(spark, log, "line_id", src, 2)
+
+    def run():
+        stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        S.start_weather_intervals(stream, state, ckpt, available_now=True).awaitTermination()
+
+    write, bounds = S._write_batch, S.neighbours_within
+
+    def stop_at_summary(df, path, batch_id, *more):
+        if path.endswith("/summary") and batch_id == 1:
+            raise RuntimeError("stopped by the test")
+        write(df, path, batch_id, *more)
+
+    def stop_after_summary(*args):
+        if spark.read.parquet(f"{state}/summary").where(f"{S.STREAM_BATCH} = 1").count():
+            raise RuntimeError("stopped by the test")
+        return bounds(*args)
+
+    for name, stopping in (("_write_batch", stop_at_summary), ("neighbours_within", stop_after_summary)):
+        with monkeypatch.context() as patch:
+            patch.setattr(S, name, stopping)
+            with pytest.raises(Exception, match="stopped by the test"):
+                run()
+    run()
+    _bag_equal(S.maintained_known_intervals(spark, state), jobs.known_weather_intervals(spark, raw_dir))
