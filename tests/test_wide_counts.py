@@ -5,11 +5,11 @@ import io
 
 import pytest
 
-from starhouse.plans import quality
+from starhouse.plans import modelling, quality
 from starhouse.schemas import VEHICLE_COLUMNS
 
 
-@pytest.mark.parametrize("build", [quality.average_daily_flow_by_site])
+@pytest.mark.parametrize("build", [quality.average_daily_flow_by_site, modelling.missing_hour_estimates])
 def test_counts_are_not_multiplied_before_grouping(spark, build):
     vehicles = [f"cast(id % 7 as int) AS {v}" for v in VEHICLE_COLUMNS]
     counts = spark.range(40).selectExpr(
