@@ -9,7 +9,7 @@ from starhouse.plans import modelling, quality
 from starhouse.schemas import VEHICLE_COLUMNS
 
 
-@pytest.mark.parametrize("build", [quality.average_daily_flow_by_site, modelling.missing_hour_estimates, modelling.count_anomaly_flags])
+@pytest.mark.parametrize("build", [quality.average_daily_flow_by_site, modelling.missing_hour_estimates, modelling.count_anomaly_flags, modelling.count_point_profiles])
 def test_counts_are_not_multiplied_before_grouping(spark, build):
     vehicles = [f"cast(id % 7 as int) AS {v}" for v in VEHICLE_COLUMNS]
     counts = spark.range(40).selectExpr(
