@@ -14,7 +14,7 @@ from starhouse.plans.quality import latest_count_revisions, stored_position
 from starhouse.schemas import VEHICLE_COLUMNS
 from starhouse.session import scratch_path
 from starhouse.sources.raw import load_raw
-from starhouse.sources.warehouse import StoredWarehouse
+from starhouse.sources.warehouse import FrameWarehouse, StoredWarehouse
 from tests.support import data_dir
 
 
@@ -46,6 +46,24 @@ def test_batches_loaded_once_equal_a_full_build(spark, raw_dir, full):
     _no_differences(full, wh)
 
 
+def test_equal_tables_are_compared_without_moving_their_rows(spark):
+    schema = "road_type string, road_category string, road_category_id long"
+    rows = [("Major", None, 1), ("Major", None, 1), (None, "PA", 2), ("Minor", "MB", 3)]
+    of = lambda rows: FrameWarehouse({"w_road_category": spark.createDataFrame(rows, schema)})
+
+    def compared(other):
+        found = warehouse.compare_tables(of(rows), of(other), ["w_road_category"])
+        result = [tuple(r)[1:] for r in found.collect()]
+        ran = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        return result, "hashpartitioning(road_type" in ran
+
+    assert compared(rows[::-1]) == ([(4, 4, 0)], False)
+    # A null in another place, a copy less, and no rows at all.
+    assert compared([(None, "Major", 1), *rows[1:]]) == ([(4, 4, 2)], True)
+    assert compared(rows[1:])[0] == [(4, 3, 1)]
+    assert compared([])[0] == [(4, 0, 4)]
+
+
 def test_reloading_a_batch_after_a_stop_does_not_double_it(spark, raw_dir, full):
     raw = load_raw(spark, raw_dir)
     early = F.col("count_date") < F.lit("2012-07-01").cast("timestamp_ntz")
