@@ -46,6 +46,17 @@ def test_batches_loaded_once_equal_a_full_build(spark, raw_dir, full):
     _no_differences(full, wh)
 
 
+def test_a_batch_is_stored_without_another_copy_of_its_facts(spark, raw_dir, monkeypatch):
+    raw, copied = load_raw(spark, raw_dir), []
+    first, second = raw.counts.where("hour < 12"), raw.counts.where("hour >= 12 OR hour IS NULL")
+    wh = StoredWarehouse(spark, scratch_path(spark, "test-uncopied"))
+    warehouse.build_warehouse_from(spark, raw.with_counts(first), wh.root, resume=False).collect()
+    keep = incremental.materialize
+    monkeypatch.setattr(incremental, "materialize", lambda df: copied.append(df.columns) or keep(df))
+    assert incremental.append_count_batch(spark, wh, second, raw.weather_log, "late")
+    assert copied and not any("vehicle_type_id" in columns for columns in copied)
+
+
 def test_equal_tables_are_compared_without_moving_their_rows(spark):
     schema = "road_type string, road_category string, road_category_id long"
     rows = [("Major", None, 1), ("Major", None, 1), (None, "PA", 2), ("Minor", "MB", 3)]
