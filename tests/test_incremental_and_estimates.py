@@ -97,6 +97,17 @@ def test_revisions_merged_in_place(spark, raw_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_few_revised_counts_leave_the_stored_facts_where_they_are(spark, raw_dir, monkeypatch):
+    raw, stored = load_raw(spark, raw_dir), {}
+    wh = StoredWarehouse(spark, scratch_path(spark, "test-unmoved"))
+    warehouse.build_warehouse_from(spark, raw, wh.root, resume=False).collect()
+    keep = incremental.staged
+    monkeypatch.setattr(incremental, "staged", lambda df, name: stored.setdefault(name, df) and keep(df, name))
+    incremental.merge_count_revisions(wh, raw.counts, raw.weather_log)
+    plan = stored["stale-facts"]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(count_key" not in plan
+
+
 def test_merging_revisions_twice_equals_merging_once(spark, tmp_path):
     """Two hours of one site counted 100 cars each; the second hour is revised to 120."""
     raw_dir = data_dir("sf0.001")
