@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from starhouse import jobs
 from starhouse.plans import warehouse
-from starhouse.session import scratch_path
+from starhouse.session import checkpoint_root, scratch_path
 from starhouse.sources import exports
 from starhouse.sources.warehouse import StoredWarehouse
 from tests.support import data_dir
@@ -25,6 +27,14 @@ def test_export_then_restore_round_trip(spark):
         assert r.differing_rows == 0 and r.rows_first == r.rows_second, r
 
 
+def test_an_export_writes_no_other_copy_of_the_facts(spark):
+    raw_dir = data_dir("odd")
+    warehouse.warehouse_for(spark, raw_dir)
+    before, out = set(os.listdir(checkpoint_root(spark))), scratch_path(spark, "test-only-export")
+    jobs.export_warehouse_csv(spark, raw_dir, out).collect()
+    assert set(os.listdir(checkpoint_root(spark))) - before == {os.path.basename(out)}
+
+
 def test_a_new_shard_is_exported_and_restored(spark):
     raw_dir = data_dir("sf0.001")
     wh = warehouse.warehouse_for(spark, raw_dir)
@@ -34,7 +44,7 @@ def test_a_new_shard_is_exported_and_restored(spark):
         more.write(wh.table(name), name)
     more.write(wh.table_with_loads().withColumn("shard", F.when(F.col("count") % 2 == 0, F.lit("wales"))), "facts")
     out = scratch_path(spark, "test-export-four")
-    files = {r.file_name for r in exports.export_warehouse(more, out, scratch_path(spark, "test-staging")).collect()}
+    files = {r.file_name for r in exports.export_warehouse(more, out).collect()}
     assert files == set(exports.export_file_names()) | {"e_facts_wales.csv", "e_facts_unknown.csv"}
     restored = StoredWarehouse(spark, scratch_path(spark, "test-restored-four"))
     exports.restore_warehouse(restored, out).collect()

@@ -29,7 +29,7 @@ def test_exported_facts_are_compressed(spark):
     fact = "'E1' local_authority_ons_code, id date_id, 1L weather_id, 2L road_category_id, 3L road_name_id, 4L vehicle_type_id, 5 count"
     wh.write_facts(spark.range(9).selectExpr(*fact.split(", "), "id AS count_key", "'scotland' AS shard"), "some")
     out = scratch_path(spark, "exports")
-    assert {r.file_name: r.row_count for r in export_warehouse(wh, out, scratch_path(spark, "staging")).collect()}["e_facts_scotland.csv"] == 9
+    assert {r.file_name: r.row_count for r in export_warehouse(wh, out).collect()}["e_facts_scotland.csv"] == 9
     parts = [f for f in os.listdir(f"{out}/e_facts_scotland.csv") if f.startswith("part-")]
     assert parts and all(f.endswith(".csv.gz") for f in parts)
     assert spark.read.csv(f"{out}/e_facts_scotland.csv", header=True).count() == 9

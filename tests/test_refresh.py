@@ -67,7 +67,7 @@ def test_restored_warehouse_takes_revisions_like_the_built_one(spark):
     built = StoredWarehouse(spark, scratch_path(spark, "built"))
     warehouse.build_warehouse(spark, data_dir("sf0.001"), built.root).collect()
     out = scratch_path(spark, "exports")
-    exports.export_warehouse(built, out, scratch_path(spark, "staging"))
+    exports.export_warehouse(built, out)
     restored = StoredWarehouse(spark, scratch_path(spark, "restored"))
     exports.restore_warehouse(restored, out)
     for wh in (built, restored):
