@@ -1,4 +1,5 @@
-"""The wide counts are grouped as they are, not first multiplied by the vehicle types."""
+"""The wide counts are grouped as they are, not first multiplied by the vehicle types, and
+brought together by count point once."""
 
 import contextlib
 import io
@@ -6,7 +7,7 @@ import io
 import pytest
 
 from starhouse.plans import modelling, quality
-from starhouse.schemas import VEHICLE_COLUMNS
+from starhouse.schemas import RAW_AUTHORITY_COLUMN, VEHICLE_COLUMNS
 
 
 @pytest.mark.parametrize("build", [quality.average_daily_flow_by_site, modelling.missing_hour_estimates, modelling.count_anomaly_flags, modelling.count_point_profiles])
@@ -19,3 +20,27 @@ def test_counts_are_not_multiplied_before_grouping(spark, build):
     with contextlib.redirect_stdout(plan):
         build(counts).explain()
     assert "Exchange" in plan.getvalue() and "Expand" not in plan.getvalue()
+
+
+def _plan(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def _latest(spark):
+    vehicles = [f"cast(id % 7 as int) AS {v}" for v in VEHICLE_COLUMNS]
+    counts = spark.range(40).selectExpr(
+        "id % 3 AS count_point_id", "timestamp_seconds(1335830400 + 86400 * (id % 5)) AS count_date", "cast(7 + id % 2 as int) AS hour",
+        f"'E1' AS {RAW_AUTHORITY_COLUMN}", *vehicles, "struct('a' AS file_path, id AS row_index) AS _position",
+    )
+    return quality.latest_count_revisions(counts, [c for c in counts.columns if c != "_position"])
+
+
+def test_latest_counts_are_not_sorted_before_they_are_moved(spark):
+    latest = _latest(spark)
+    plan = _plan(latest)
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    # Row i is the last of its kind unless i + 30 follows.
+    assert sorted(r.pedal_cycles for r in latest.collect()) == sorted(i % 7 for i in range(10, 40))
