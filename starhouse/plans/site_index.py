@@ -22,7 +22,9 @@ def same_site_traffic_index(latest: DataFrame, w_location: DataFrame) -> DataFra
     or one before it can't be formed: no common site-hour, or no vehicle at them before."""
     regions = w_location.where("region_name IS NOT NULL").select(F.col(AUTHORITY).alias(RAW_AUTHORITY_COLUMN), "region_name").distinct()
     year = F.year(utc_date(F.unix_seconds("count_date"))).alias("year")
-    counted = latest.where("hour IS NOT NULL AND count_date IS NOT NULL").join(regions, RAW_AUTHORITY_COLUMN)
+    # Sent to the counts, which stay where they are: counts that lie together by count point
+    # are then grouped in place.
+    counted = latest.where("hour IS NOT NULL AND count_date IS NOT NULL").join(F.broadcast(regions), RAW_AUTHORITY_COLUMN)
     site = ["region_name", "count_point_id", "hour"]
     yearly = counted.groupBy(*site, year).agg(*[F.avg(F.when(F.col(v) >= 0, F.col(v))).alias(v) for v in VEHICLE_COLUMNS])
     # A group of this window holds one row per year.

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from starhouse.plans import modelling, quality
+from starhouse.plans import modelling, quality, site_index
 from starhouse.schemas import RAW_AUTHORITY_COLUMN, VEHICLE_COLUMNS
 
 
@@ -44,3 +44,9 @@ def test_latest_counts_are_not_sorted_before_they_are_moved(spark):
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
     # Row i is the last of its kind unless i + 30 follows.
     assert sorted(r.pedal_cycles for r in latest.collect()) == sorted(i % 7 for i in range(10, 40))
+
+
+def test_site_index_moves_the_counts_once(spark):
+    places = spark.createDataFrame([("E1", "North")], "local_authority_ons_code string, region_name string")
+    plan = _plan(site_index.same_site_traffic_index(_latest(spark), places))
+    assert sum("Exchange hashpartitioning" in line and "count_point_id" in line for line in plan.splitlines()) == 1
