@@ -6,8 +6,10 @@ import io
 
 import pytest
 
+from starhouse import jobs
 from starhouse.plans import modelling, quality, site_index
 from starhouse.schemas import RAW_AUTHORITY_COLUMN, VEHICLE_COLUMNS
+from tests.support import data_dir
 
 
 @pytest.mark.parametrize("build", [quality.average_daily_flow_by_site, modelling.missing_hour_estimates, modelling.count_anomaly_flags, modelling.count_point_profiles])
@@ -50,3 +52,8 @@ def test_site_index_moves_the_counts_once(spark):
     places = spark.createDataFrame([("E1", "North")], "local_authority_ons_code string, region_name string")
     plan = _plan(site_index.same_site_traffic_index(_latest(spark), places))
     assert sum("Exchange hashpartitioning" in line and "count_point_id" in line for line in plan.splitlines()) == 1
+
+
+def test_weather_effect_reads_only_the_vehicles_it_compares(spark):
+    scans = [line for line in _plan(jobs.weather_effect_confidence(spark, data_dir("odd"))).splitlines() if "FileScan parquet" in line]
+    assert any("cars_and_taxis#" in line for line in scans) and not any("lgvs#" in line for line in scans)
