@@ -31,13 +31,13 @@ def _plan(df):
     return text.getvalue()
 
 
-def _latest(spark):
+def _latest(spark, **options):
     vehicles = [f"cast(id % 7 as int) AS {v}" for v in VEHICLE_COLUMNS]
     counts = spark.range(40).selectExpr(
         "id % 3 AS count_point_id", "timestamp_seconds(1335830400 + 86400 * (id % 5)) AS count_date", "cast(7 + id % 2 as int) AS hour",
         f"'E1' AS {RAW_AUTHORITY_COLUMN}", *vehicles, "struct('a' AS file_path, id AS row_index) AS _position",
     )
-    return quality.latest_count_revisions(counts, [c for c in counts.columns if c != "_position"])
+    return quality.latest_count_revisions(counts, [c for c in counts.columns if c != "_position"], **options)
 
 
 def test_latest_counts_are_not_sorted_before_they_are_moved(spark):
@@ -50,7 +50,7 @@ def test_latest_counts_are_not_sorted_before_they_are_moved(spark):
 
 def test_site_index_moves_the_counts_once(spark):
     places = spark.createDataFrame([("E1", "North")], "local_authority_ons_code string, region_name string")
-    plan = _plan(site_index.same_site_traffic_index(_latest(spark), places))
+    plan = _plan(site_index.same_site_traffic_index(_latest(spark, together=("count_point_id",)), places))
     assert sum("Exchange hashpartitioning" in line and "count_point_id" in line for line in plan.splitlines()) == 1
 
 
