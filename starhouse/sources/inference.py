@@ -23,36 +23,42 @@ TYPES = {
 }
 
 
-def _first_fitting(total: Column, fits: Mapping[str, Column]) -> Column:
-    """The first type that fits all of ``total`` values."""
-    return F.coalesce(*[F.when(fits[name] == total, F.lit(name)) for name in TYPES], F.lit("string"))
+# The kinds of values that each type can hold. A value's kind is the place in ``TYPES`` of the
+# first type that it fits, written as a bit; other text has the bit after the last.
+HOLDS = {"int": 0b1, "bigint": 0b11, "double": 0b111, "timestamp": 0b1000}
 
 
-def infer_types(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def _kind(value: Column) -> Column:
+    """The kind of a value. Wider types are tried only where the narrower ones don't fit."""
+    fits = [value.rlike(form) & value.try_cast(target).isNotNull() for form, target in TYPES.values()]
+    return F.coalesce(*[F.when(f, F.lit(1 << i)) for i, f in enumerate(fits)], F.when(value.isNotNull(), F.lit(1 << len(TYPES))))
+
+
+def _first_holding(kinds: Column) -> Column:
+    """The first type that holds all of ``kinds``; null without any."""
+    return F.when(kinds.isNotNull(), F.coalesce(*[F.when(kinds.bitwiseOR(held) == held, F.lit(name)) for name, held in HOLDS.items()], F.lit("string")))
+
+
+def infer_types(texts: Mapping[str, DataFrame]) -> DataFrame:
     """(shard, column_name, inferred_type, united_type, non_null_values) for every column of
-    the headed CSV files ``paths``, by shard.
+    the shards' rows ``texts`` (see ``csv_text``), by shard.
 
     A type is the first of int, bigint, double, timestamp and string that fits all values
     of the column: in the shard (null if it has none there), or in all shards that have the
     column. An empty text is a value."""
     parts = []
-    for shard, path in paths.items():
-        text = csv_text(spark, path)
-        sums, rows = [], []
-        for i, name in enumerate(text.columns):
-            value = F.col(f"`{name}`")
-            sums.append(F.count(value).alias(f"n{i}"))
-            for kind, (form, target) in TYPES.items():
-                sums.append(F.count_if(value.rlike(form) & value.try_cast(target).isNotNull()).alias(f"{kind}{i}"))
-            rows.append(F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"), *[F.col(f"{k}{i}").alias(k) for k in TYPES]))
-        parts.append(text.agg(*sums).select(F.lit(shard).alias("shard"), F.inline(F.array(*rows))))
-    found = reduce(DataFrame.unionByName, parts)
-    every = Window.partitionBy("column_name")  # one row per shard
-    united = {k: F.sum(k).over(every) for k in TYPES}
-    total = F.sum("n").over(every)
-    return found.select(
-        "shard", "column_name", F.when(F.col("n") > 0, _first_fitting(F.col("n"), {k: F.col(k) for k in TYPES})).alias("inferred_type"),
-        F.when(total > 0, _first_fitting(total, united)).otherwise("string").alias("united_type"), F.col("n").alias("non_null_values"),
+    for shard, text in texts.items():
+        kinds = text.select(*[_kind(F.col(f"`{name}`")).alias(f"k{i}") for i, name in enumerate(text.columns)])
+        found = kinds.agg(*[f(c).alias(f"{n}_{c}") for c in kinds.columns for n, f in (("n", F.count), ("all", F.bit_or))])
+        rows = [
+            F.struct(F.lit(name).alias("column_name"), F.col(f"n_k{i}").alias("n"), F.col(f"all_k{i}").alias("kinds"))
+            for i, name in enumerate(text.columns)
+        ]
+        parts.append(found.select(F.lit(shard).alias("shard"), F.inline(F.array(*rows))))
+    united = F.bit_or("kinds").over(Window.partitionBy("column_name"))  # one row per shard
+    return reduce(DataFrame.unionByName, parts).select(
+        "shard", "column_name", _first_holding(F.col("kinds")).alias("inferred_type"),
+        F.coalesce(_first_holding(united), F.lit("string")).alias("united_type"), F.col("n").alias("non_null_values"),
     )
 
 
@@ -60,11 +66,12 @@ def load_inferred(spark: SparkSession, paths: Mapping[str, str], table_dir: str)
     """Writes the rows of all files to one Parquet table with the united types and the
     shard, and returns the types (see ``infer_types``). A column that a shard lacks is null
     there."""
-    types = infer_types(spark, paths).collect()  # one row per shard and column
+    texts = {shard: csv_text(spark, path) for shard, path in paths.items()}
+    types = infer_types(texts).collect()  # one row per shard and column
     united = {r.column_name: TYPES.get(r.united_type, (None, "string"))[1] for r in types}
     parts = [
-        (text := csv_text(spark, path)).select(F.lit(shard).alias("shard"), *[F.col(f"`{c}`").cast(united[c]).alias(c) for c in text.columns])
-        for shard, path in paths.items()
+        text.select(F.lit(shard).alias("shard"), *[F.col(f"`{c}`").cast(united[c]).alias(c) for c in text.columns])
+        for shard, text in texts.items()
     ]
     reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).write.parquet(table_dir)
     schema = "shard string, column_name string, inferred_type string, united_type string, non_null_values long"

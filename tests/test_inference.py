@@ -1,5 +1,6 @@
 """Column types found from the text of made-up files."""
 
+from starhouse.sources import inference
 from starhouse.sources.inference import load_inferred
 
 
@@ -18,3 +19,20 @@ def test_types_of_shards_and_of_all(spark, tmp_path):
     table = spark.read.parquet(out)
     assert dict(table.dtypes) == {"shard": "string", "i": "bigint", "l": "bigint", "d": "double", "t": "string", "s": "string", "none": "string", "e": "string", "extra": "int"}
     assert sorted((r.shard, r.i or 0, r.s) for r in table.collect()) == [("a", -2, " 7"), ("a", 1, "x"), ("b", 0, "9"), ("b", 3000000000, "8")]
+
+
+def test_each_file_is_looked_through_for_line_ends_once(spark, tmp_path, monkeypatch):
+    paths = {name: str(tmp_path / f"{name}.csv") for name in ("a", "b")}
+    for path in paths.values():
+        open(path, "w").write("i\n1\n")
+    opened, read = [], inference.csv_text
+    monkeypatch.setattr(inference, "csv_text", lambda session, path: opened.append(path) or read(session, path))
+    load_inferred(spark, paths, str(tmp_path / "table")).collect()
+    assert sorted(opened) == sorted(paths.values())
+
+
+def test_numbers_beyond_64_bits_and_times_beside_numbers(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text("huge,mixed,exact\n99999999999999999999,2012-07-01 00:00:00,2012-07-01 00:00:00\n1,5,2012-02-30 00:00:00\n")
+    got = {r.column_name: r.inferred_type for r in load_inferred(spark, {"a": str(path)}, str(tmp_path / "table")).collect()}
+    assert got == {"huge": "double", "mixed": "string", "exact": "string"}
