@@ -3,13 +3,15 @@ batch result, also when a stream is stopped and restarted part-way."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starhouse import jobs
 from starhouse.plans import warehouse
-from starhouse.session import scratch_path
+from starhouse.session import scratch_path, settings
 from starhouse.sources.raw import raw_table
 from starhouse.sources.warehouse import StoredWarehouse
 from starhouse.streaming import jobs as S
@@ -71,6 +73,19 @@ def test_dedup_stream_passes_each_row_once(spark, raw_dir):
     _bag_equal(got, raw_table(spark, raw_dir, "traffic_counts").distinct())
 
 
+def test_dedup_stream_keeps_its_rows_on_disk_in_any_session(spark, raw_dir):
+    counts = raw_table(spark, raw_dir, "traffic_counts")
+    src, out, ckpt = (scratch_path(spark, p) for p in ("test-state-src", "test-state-out", "test-state-ckpt"))
+    counts.write.parquet(src)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, spark__sql__streaming__stateStore__providerClass=in_memory):
+        S.start_count_dedup(spark.readStream.schema(counts.schema).parquet(src), out, ckpt, available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == in_memory
+    stored = {name.rsplit(".", 1)[-1] for name in os.listdir(f"{ckpt}/state/0/0") if not name.startswith((".", "_"))}
+    assert "changelog" in stored and "delta" not in stored
+    _bag_equal(spark.read.parquet(out), counts.distinct())
+
+
 def test_interval_stream_equals_batch_intervals(spark, raw_dir):
     log = raw_table(spark, raw_dir, "weather_log")
     src, state, ckpt = (scratch_path(spark, p) for p in ("test-iv-src", "test-iv-state", "test-iv-ckpt"))
