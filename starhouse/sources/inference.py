@@ -48,15 +48,14 @@ def infer_types(texts: Mapping[str, DataFrame]) -> DataFrame:
     column. An empty text is a value."""
     parts = []
     for shard, text in texts.items():
-        kinds = text.select(*[_kind(F.col(f"`{name}`")).alias(f"k{i}") for i, name in enumerate(text.columns)])
-        found = kinds.agg(*[f(c).alias(f"{n}_{c}") for c in kinds.columns for n, f in (("n", F.count), ("all", F.bit_or))])
-        rows = [
-            F.struct(F.lit(name).alias("column_name"), F.col(f"n_k{i}").alias("n"), F.col(f"all_k{i}").alias("kinds"))
-            for i, name in enumerate(text.columns)
-        ]
-        parts.append(found.select(F.lit(shard).alias("shard"), F.inline(F.array(*rows))))
+        # One row per value. The further nulls keep the columns of a file without rows.
+        values = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").alias("value")) for name in text.columns])
+        nulls = text.sparkSession.createDataFrame([(name, None) for name in text.columns], "column_name string, value string")
+        parts.append(text.select(F.inline(values)).unionByName(nulls).select(F.lit(shard).alias("shard"), "column_name", "value"))
+    values = reduce(DataFrame.unionByName, parts)
+    found = values.groupBy("shard", "column_name").agg(F.count("value").alias("n"), F.bit_or(_kind(F.col("value"))).alias("kinds"))
     united = F.bit_or("kinds").over(Window.partitionBy("column_name"))  # one row per shard
-    return reduce(DataFrame.unionByName, parts).select(
+    return found.select(
         "shard", "column_name", _first_holding(F.col("kinds")).alias("inferred_type"),
         F.coalesce(_first_holding(united), F.lit("string")).alias("united_type"), F.col("n").alias("non_null_values"),
     )

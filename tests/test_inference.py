@@ -36,3 +36,11 @@ def test_numbers_beyond_64_bits_and_times_beside_numbers(spark, tmp_path):
     path.write_text("huge,mixed,exact\n99999999999999999999,2012-07-01 00:00:00,2012-07-01 00:00:00\n1,5,2012-02-30 00:00:00\n")
     got = {r.column_name: r.inferred_type for r in load_inferred(spark, {"a": str(path)}, str(tmp_path / "table")).collect()}
     assert got == {"huge": "double", "mixed": "string", "exact": "string"}
+
+
+def test_a_file_without_rows_keeps_its_columns(spark, tmp_path):
+    paths = {"a": str(tmp_path / "a.csv"), "b": str(tmp_path / "b.csv")}
+    open(paths["a"], "w").write("i,s\n")
+    open(paths["b"], "w").write("i\n7\n")
+    got = {tuple(r) for r in load_inferred(spark, paths, str(tmp_path / "table")).collect()}
+    assert got == {("a", "i", None, "int", 0), ("a", "s", None, "string", 0), ("b", "i", "int", "int", 1)}
